@@ -93,17 +93,29 @@ def rating_per_title(means: DataFrame, links: DataFrame) -> DataFrame:
     return best.select("title_id", store_one_place(F.col("m.mean_rating")).alias("movielens_rating"))
 
 
-def apply_ratings(title_ratings: DataFrame, ratings: DataFrame, links: DataFrame) -> DataFrame:
-    """The updated catalog ratings table: one row per input row, new column set where mapped."""
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """``(movie_id, n_ratings, mean_rating)`` from per-film ``n_ratings`` and ``rating_sum``."""
+    return sums.select(
+        "movie_id", "n_ratings", mean_two_places(F.col("rating_sum"), F.col("n_ratings")).alias("mean_rating")
+    )
+
+
+def apply_means(title_ratings: DataFrame, means: DataFrame, links: DataFrame) -> DataFrame:
+    """The catalog ratings table with each title's mapped film mean as ``movielens_rating``."""
     base = title_ratings.select(
         rtrim_spaces("title_id").alias("title_id"), "average_rating", "num_votes",
         *(["movielens_rating"] if "movielens_rating" in title_ratings.columns else []),
     )
     base = add_nullable_column(base, "movielens_rating", T.DecimalType(3, 1))
-    updates = rating_per_title(mean_rating_per_movie(ratings), links)
+    updates = rating_per_title(means, links)
     return update_by_key(base, updates, "title_id", ["movielens_rating"]).select(*TITLE_RATINGS_OUT.fieldNames())
 
 
+def apply_ratings(title_ratings: DataFrame, ratings: DataFrame, links: DataFrame) -> DataFrame:
+    """The updated catalog ratings table: one row per input row, new column set where mapped."""
+    return apply_means(title_ratings, mean_rating_per_movie(ratings), links)
+
+
 def histogram_for_year(snapshot: DataFrame, titles: DataFrame, year: int) -> DataFrame:
     """Titles of one start year per non-NULL imported rating, ascending."""
     of_year = titles.where(F.col("start_year") == F.lit(year)).select("title_id")

@@ -41,14 +41,21 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{version:08d}"
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Latest committed version of the table at ``root``; empty if none."""
-    versions = committed_versions(spark, root)
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """Latest committed version of the table at ``root`` (numbered below ``below``); empty if none."""
+    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of ``root``, replacing any earlier attempt at it."""
+    path = version_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def write_next(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of ``root`` and return its path.
 
