@@ -97,3 +97,20 @@ def list_contains(col: Column | str, value: Column | str, sep: str = ",") -> Col
     """True when a separated list holds ``value`` exactly (case-sensitive)."""
     v = F.lit(value) if isinstance(value, str) else value
     return F.coalesce(F.array_contains(split_list(col, sep), v), F.lit(False))
+
+
+def blank_to_sentinel(col: Column | str, dtype: str, value: int = -1) -> Column:
+    """Typed value of a text field, or ``value`` when the field is blank."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(is_blank(c), F.lit(value).cast(dtype)).otherwise(strip_space(c).try_cast(dtype))
+
+
+def sentinel_to_null(col: Column | str, value: int = -1) -> Column:
+    """NULL where the column holds the missing-value marker ``value``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nullif(c, F.lit(value))
+
+
+def drop_blank(df, col: str):
+    """Rows whose ``col`` is neither NULL nor blank."""
+    return df.where(~is_blank(col))

@@ -114,11 +114,23 @@ def scan_feed_files(spark: SparkSession, path_glob: str) -> DataFrame:
 
 
 def load_financials_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None,
-                             existing: DataFrame | None = None) -> str:
-    """Run the box-office load against ``existing`` (empty by default); return the snapshot path."""
+                             existing: DataFrame | None = None, report_root: str | None = None) -> str:
+    """Run the box-office load against ``existing`` (empty by default); return the snapshot path.
+
+    The matched entries are written once (a small table: one row per distinct
+    entry) and both the load and, with ``report_root``, the report of
+    unmatched entries by rule read them back.
+    """
     feed, titles = read_table(spark, base_dir, "box_office_feed"), read_table(spark, base_dir, "title_basics")
     current = existing if existing is not None else empty(spark, TITLE_FINANCIALS)
-    return write_next(new_title_financials(feed, titles, current), target_root or run_dir(spark, "title_financials"))
+    root = target_root or run_dir(spark, "title_financials")
+    matches_path = f"{root}_matches"
+    match_feed(feed, titles).write.mode("overwrite").parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
+    if report_root:
+        unmatched_by_rule(matches).write.mode("overwrite").parquet(report_root)
+    loaded = insert_new_keys(current.select(*TITLE_FINANCIALS.fieldNames()), best_entry_per_title(matches), "title_id")
+    return write_next(loaded, root)
 
 
 def clean_box_office_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +145,8 @@ def match_financials_to_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_box_office_financials(spark: SparkSession, base_dir: str) -> DataFrame:
     """``title_financials`` after loading the feed into an empty target."""
-    return spark.read.schema(TITLE_FINANCIALS).parquet(load_financials_snapshot(spark, base_dir))
+    path = load_financials_snapshot(spark, base_dir, report_root=run_dir(spark, "unmatched_entries"))
+    return spark.read.schema(TITLE_FINANCIALS).parquet(path)
 
 
 def box_office_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -144,20 +144,23 @@ def top_by_rating(snapshot: DataFrame, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def load_ratings_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None) -> str:
-    """Run the ratings load and write the new title_ratings snapshot; return its path."""
+def load_ratings_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None,
+                          rejects_root: str | None = None) -> str:
+    """Run the ratings load and write the new title_ratings snapshot; return its path.
+
+    With ``rejects_root`` the quarantined feed rows are written there too.
+    """
     root = target_root or run_dir(spark, "title_ratings")
-    updated = apply_ratings(
-        read_table(spark, base_dir, "title_ratings"),
-        read_table(spark, base_dir, "movie_ratings"),
-        read_table(spark, base_dir, "movie_links"),
-    )
+    feed = read_table(spark, base_dir, "movie_ratings")
+    if rejects_root:
+        write_next(split_ratings(feed)[1], rejects_root)
+    updated = apply_ratings(read_table(spark, base_dir, "title_ratings"), feed, read_table(spark, base_dir, "movie_links"))
     return write_next(updated, root)
 
 
 def load_movielens_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog ratings with each title's imported mean feed rating, as written."""
-    path = load_ratings_snapshot(spark, base_dir)
+    path = load_ratings_snapshot(spark, base_dir, rejects_root=run_dir(spark, "rating_rejects"))
     return spark.read.schema(TITLE_RATINGS_OUT).parquet(path)
 
 

@@ -135,9 +135,15 @@ def _feeds(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str, str] | None = None,
-                            existing: dict[str, DataFrame] | None = None) -> dict[str, str]:
-    """Run the four soundtrack loads in order; return the path of each written table."""
+                            existing: dict[str, DataFrame] | None = None,
+                            rejects_root: str | None = None) -> dict[str, str]:
+    """Run the four soundtrack loads in order; return the path of each written table.
+
+    With ``rejects_root`` the refused song and singer rows are written there.
+    """
     f = _feeds(spark, base_dir)
+    if rejects_root:
+        rejected_rows(f["songs"], f["song_persons"], f["song_credits"]).write.mode("overwrite").parquet(rejects_root)
     roots = roots or {name: run_dir(spark, name) for name in TARGETS}
     cur = {name: (existing or {}).get(name, empty(spark, schema)) for name, schema in TARGETS.items()}
     states = {
@@ -186,7 +192,9 @@ def load_title_songs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_soundtracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole soundtrack job on empty targets: row count of each written table."""
-    tables = _loaded(spark, base_dir)
+    tables = read_soundtrack_tables(
+        spark, write_soundtrack_tables(spark, base_dir, rejects_root=run_dir(spark, "soundtrack_rejects"))
+    )
     counts = [row_count(df, name) for name, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
@@ -207,16 +215,21 @@ def most_used_songs(spark: SparkSession, base_dir: str, more_than: int = 3) -> D
     return song_film_counts(t["songs"], t["title_songs"], read_table(spark, base_dir, "title_basics"), more_than)
 
 
-def soundtrack_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Song and singer feed rows refused by the loads, with reasons."""
-    songs = classify_songs(read_table(spark, base_dir, "songs")).where(F.col("reason").isNotNull()).select(
+def rejected_rows(songs: DataFrame, persons: DataFrame, credits: DataFrame) -> DataFrame:
+    """``(source, record_id, reason)`` for every song or credited singer row refused."""
+    s = classify_songs(songs).where(F.col("reason").isNotNull()).select(
         F.lit("songs").alias("source"), F.col("song_id").alias("record_id"), "reason"
     )
-    persons = classify_persons(read_table(spark, base_dir, "song_persons"), read_table(spark, base_dir, "song_credits"))
-    persons = persons.where(F.col("reason").isNotNull()).select(
+    p = classify_persons(persons, credits).where(F.col("reason").isNotNull()).select(
         F.lit("song_persons").alias("source"), F.col("person_id").alias("record_id"), "reason"
     )
-    return songs.unionByName(persons)
+    return s.unionByName(p)
+
+
+def soundtrack_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Song and singer feed rows refused by the loads, with reasons."""
+    return rejected_rows(read_table(spark, base_dir, "songs"), read_table(spark, base_dir, "song_persons"),
+                         read_table(spark, base_dir, "song_credits"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
-from reelhouse.operators.keys import insert_new_keys
+from reelhouse.operators.keys import insert_new_keys, row_count
 from reelhouse.session import run_dir
 from reelhouse.sources.snapshots import write_next
 from reelhouse.sources.tables import empty, read_table
@@ -88,16 +88,27 @@ def _tag_inputs(spark: SparkSession, base_dir: str):
 
 
 def load_tags_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None,
-                       existing: DataFrame | None = None) -> str:
-    """Run the tag load against ``existing`` (empty by default); write and return the snapshot path."""
+                       existing: DataFrame | None = None, side_root: str | None = None) -> str:
+    """Run the tag load against ``existing`` (empty by default); write and return the snapshot path.
+
+    With ``side_root`` the refused pairs (``rejects``) and the loaded table's
+    row count (``counts``) are written there as well.
+    """
     tags, links, titles = _tag_inputs(spark, base_dir)
     current = existing if existing is not None else empty(spark, TITLE_TAGS)
-    return write_next(new_title_tags(tags, links, titles, current), target_root or run_dir(spark, "title_tags"))
+    path = write_next(new_title_tags(tags, links, titles, current), target_root or run_dir(spark, "title_tags"))
+    if side_root:
+        refused = classify_tag_pairs(tags, links, titles).where(F.col("reason").isNotNull())
+        refused.select("movie_id", "tag", "reason").write.mode("overwrite").parquet(f"{side_root}/rejects")
+        row_count(spark.read.schema(TITLE_TAGS).parquet(path), "title_tags").write.mode("overwrite").parquet(
+            f"{side_root}/counts"
+        )
+    return path
 
 
 def load_movie_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """``title_tags`` after loading the tag feed into an empty target."""
-    return spark.read.schema(TITLE_TAGS).parquet(load_tags_snapshot(spark, base_dir))
+    return spark.read.schema(TITLE_TAGS).parquet(load_tags_snapshot(spark, base_dir, side_root=run_dir(spark, "tag_load")))
 
 
 def distinct_movie_tags(spark: SparkSession, base_dir: str) -> DataFrame:
