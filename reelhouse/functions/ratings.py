@@ -15,13 +15,16 @@ RATING_MAX = "5.0"
 RATING_DECIMAL = "decimal(38,18)"
 
 
-def rating_value(col: Column | str) -> Column:
-    """The exact value of a rating written as a plain decimal, else NULL."""
-    t = strip_space(col)
+def rating_value(col: Column | str, trimmed: Column | None = None) -> Column:
+    """The exact value of a rating written as a plain decimal, else NULL.
+
+    ``trimmed`` may pass the already stripped text to avoid stripping twice.
+    """
+    t = trimmed if trimmed is not None else strip_space(col)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(RATING_DECIMAL))
 
 
-def rating_reason(col: Column | str) -> Column:
+def rating_reason(col: Column | str, trimmed: Column | None = None) -> Column:
     """Why a rating cannot be loaded, or NULL when it is valid.
 
     ``missing`` for NULL or blank text; ``out_of_range`` for a plain decimal
@@ -29,8 +32,8 @@ def rating_reason(col: Column | str) -> Column:
     ``NaN``, digits other than ASCII).
     """
     c = F.col(col) if isinstance(col, str) else col
-    t = strip_space(c)
-    v = rating_value(c)
+    t = trimmed if trimmed is not None else strip_space(c)
+    v = t.try_cast(RATING_DECIMAL)
     return (
         F.when(c.isNull() | (t == ""), F.lit("missing"))
         .when(~t.rlike(PLAIN_DECIMAL), F.lit("not_a_number"))

@@ -14,7 +14,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+import hashlib
+
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -42,7 +43,7 @@ from reelhouse.operators.regression import (
     predict_linear,
     relative_residual,
 )
-from reelhouse.session import run_dir
+from reelhouse.session import run_dir, shared_dir
 from reelhouse.sources.tables import read_table
 
 OLS_TERMS = ["bedrooms", "bathrooms", "sqft_living", "view", "condition", "grade", "yr_built"]
@@ -219,7 +220,7 @@ def train_wide_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return binary_metrics(scored.select("label", "probability"))
 
 
-def train_deep_classifier(spark: SparkSession, base_dir: str, max_iter: int = 200, seed: int = 42) -> DataFrame:
+def train_deep_classifier(spark: SparkSession, base_dir: str, max_iter: int = 100, seed: int = 42) -> DataFrame:
     """Feed-forward network (100, 75, 50, 25 hidden units) on standardised features."""
     train, test = _train_test(spark, base_dir)
     scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=True, withStd=True).fit(_vectors(train))
@@ -262,10 +263,28 @@ def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wi
     return metrics, path, model
 
 
+def price_model_dir(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
+                    every: int = 5, batch: int = 40, seed: int = 42) -> str:
+    """The shared folder where the training job keeps the model for these inputs and settings."""
+    key = hashlib.md5(f"{base_dir}|{model_type}|{epochs}|{every}|{batch}|{seed}".encode()).hexdigest()
+    return f"{shared_dir(spark)}/reelhouse/models/price_classifier-{key}"
+
+
+def model_saved(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def train_price_classifier(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
                            every: int = 5, batch: int = 40) -> DataFrame:
-    """Per round of ``every`` epochs, the held-out metrics of the chosen model."""
-    return run_price_training(spark, base_dir, model_type, epochs, every, batch)[0]
+    """Per round of ``every`` epochs, the held-out metrics of the chosen model.
+
+    The model is saved to ``price_model_dir``; this job asks to replace a
+    model saved there by an earlier run with the same settings.
+    """
+    path = price_model_dir(spark, base_dir, model_type, epochs, every, batch)
+    return run_price_training(spark, base_dir, model_type, epochs, every, batch, model_dir=path, overwrite=True)[0]
 
 
 def score_saved_model(spark: SparkSession, base_dir: str, model_dir: str, seed: int = 42) -> DataFrame:
@@ -279,9 +298,12 @@ def score_saved_model(spark: SparkSession, base_dir: str, model_dir: str, seed:
 def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score held-out houses with the model the training job saved.
 
-    Without ``model_dir`` the training job runs first and its directory is used.
+    Without ``model_dir`` the training job's default folder is used; only if
+    no model has been saved there does the training job run first.
     """
-    path = model_dir or run_price_training(spark, base_dir)[1]
+    path = model_dir or price_model_dir(spark, base_dir)
+    if not model_saved(spark, path):
+        run_price_training(spark, base_dir, model_dir=path)
     return score_saved_model(spark, base_dir, path)
 
 

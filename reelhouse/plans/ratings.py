@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
+from reelhouse.functions.text import strip_space
 from reelhouse.functions.ratings import (
     RATING_DECIMAL,
     mean_two_places,
@@ -52,9 +53,13 @@ TITLE_RATINGS_OUT = T.StructType(
 
 def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the feed into loadable rows (with ``value``) and rejected rows (with ``reason``)."""
-    tagged = ratings.select(*FEED_COLUMNS, rating_reason("rating").alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).select(*FEED_COLUMNS, rating_value("rating").alias("value"))
-    rejects = tagged.where(F.col("reason").isNotNull())
+    trimmed = ratings.select(*FEED_COLUMNS, strip_space("rating").alias("_t"))
+    t = F.col("_t")
+    tagged = trimmed.select(*FEED_COLUMNS, "_t", rating_reason("rating", t).alias("reason"))
+    valid = tagged.where(F.col("reason").isNull()).select(
+        *FEED_COLUMNS, t.try_cast(RATING_DECIMAL).alias("value")
+    )
+    rejects = tagged.where(F.col("reason").isNotNull()).drop("_t")
     return valid, rejects
 
 
