@@ -111,6 +111,6 @@ def sentinel_to_null(col: Column | str, value: int = -1) -> Column:
     return F.nullif(c, F.lit(value))
 
 
-def drop_blank(df, col: str):
-    """Rows whose ``col`` is neither NULL nor blank."""
+def drop_blank_keys(df, col: str):
+    """Rows whose external id ``col`` is neither NULL nor blank."""
     return df.where(~is_blank(col))

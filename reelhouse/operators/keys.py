@@ -90,3 +90,39 @@ def foreign_key_violations(
 def row_count(df: DataFrame, name: str) -> DataFrame:
     """One-row table ``(table_name, n_rows)``, a post-load check."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+
+
+def keep_if_parent_exists(rows: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows whose key appears in ``parent`` (a semi join: never multiplies rows)."""
+    keys = _cols(on)
+    return rows.join(parent.select(*keys), keys, "left_semi")
+
+
+def conform_to_schema(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Add ``reject_reason``: the first rule whose test holds for the row, else NULL.
+
+    ``rules`` is an ordered list of ``(reason, column, failing test)``, built
+    with ``too_long``, ``out_of_int_range`` and ``is_missing`` or any Column.
+    Rows are checked one by one, so a bad row is rejected alone and the load
+    goes on with the rest.
+    """
+    reason = F.lit(None).cast("string")
+    for name, _, test in reversed(list(rules)):
+        reason = F.when(test, F.lit(name)).otherwise(reason)
+    return df.withColumn("reject_reason", reason)
+
+
+def too_long(col: str, max_chars: int) -> Column:
+    """Text longer than ``max_chars`` code points (a ``varchar(n)`` limit)."""
+    return F.coalesce(F.length(col) > max_chars, F.lit(False))
+
+
+def out_of_int_range(col: str, bits: int = 32) -> Column:
+    """A number that does not fit a signed integer of ``bits`` bits."""
+    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    return F.coalesce((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)), F.lit(False))
+
+
+def is_missing(col: str) -> Column:
+    """A NULL key."""
+    return F.col(col).isNull()

@@ -27,8 +27,12 @@ from reelhouse.operators.linalg import solve_systems
 from reelhouse.operators.ordering import running_totals
 
 
-def series_axis(readings: DataFrame, series: str = "series_id", order: Sequence[str] = ("seq", "y")) -> DataFrame:
-    """Number each series' readings ``i = 0..n-1`` in ``order``; add ``n`` and ``x = i / (n - 1)``.
+def series_axis(readings: DataFrame, series: str = "series_id", order: Sequence[str] = ("seq", "y"),
+                axis: str = "unit") -> DataFrame:
+    """Number each series' readings ``i = 0..n-1`` in ``order``; add ``n`` and ``x``.
+
+    ``axis="unit"`` gives ``x = i / (n - 1)`` (0 for a single reading);
+    ``axis="reciprocal"`` gives ``x = floor(n / i)`` and leaves out ``i = 0``.
 
     No window spans a whole series: a range-partitioned running count gives
     each row its global position, and the per-series start is subtracted, so
@@ -39,8 +43,13 @@ def series_axis(readings: DataFrame, series: str = "series_id", order: Sequence[
     sizes = readings.groupBy(series).agg(F.count(F.lit(1)).alias("n"))
     starts = running_totals(sizes, [F.col(series)], ["n"]).select(series, "n", (F.col("cum_n") - F.col("n")).alias("_start"))
     out = pos.join(starts, series).withColumn("i", (F.col("cum__one") - F.col("_start") - 1).cast("int"))
+    out = out.drop("_one", "cum__one", "_start")
+    if axis == "reciprocal":
+        return out.where(F.col("i") > 0).withColumn("x", F.floor(F.col("n") / F.col("i")).cast("double"))
+    if axis != "unit":
+        raise ValueError(f"unknown axis {axis!r}; expected 'unit' or 'reciprocal'")
     x = F.when(F.col("n") > 1, F.col("i") / (F.col("n") - 1)).otherwise(F.lit(0.0))
-    return out.withColumn("x", x).drop("_one", "cum__one", "_start")
+    return out.withColumn("x", x)
 
 
 def chebyshev_value(coeffs: Column, terms: Column, x: Column) -> Column:

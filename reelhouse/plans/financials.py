@@ -21,6 +21,7 @@ from reelhouse.functions.text import canonical_genre, clean_money, normalize_tit
 from reelhouse.operators.keys import insert_new_keys
 from reelhouse.operators.linkage import ENTRY_KEYS, match_titles
 from reelhouse.session import run_dir
+from reelhouse.sources.feeds import scan_tsv_glob
 from reelhouse.sources.snapshots import write_next
 from reelhouse.sources.tables import SCHEMAS, empty, read_table
 
@@ -97,17 +98,10 @@ def yearly_box_office(financials: DataFrame, titles: DataFrame) -> DataFrame:
 def scan_feed_files(spark: SparkSession, path_glob: str) -> DataFrame:
     """Every tab-separated feed file matching ``path_glob`` as one text table.
 
-    Quotes carry no meaning in the feed, so quoting is switched off; every
-    field is read as text with the declared five-column schema.
+    Quotes carry no meaning in the feed; every field is read as text with the
+    declared five-column schema.
     """
-    return (
-        spark.read.schema(SCHEMAS["box_office_feed"])
-        .option("sep", "\t")
-        .option("quote", "\u0000")
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path_glob)
-    )
+    return scan_tsv_glob(spark, path_glob, SCHEMAS["box_office_feed"])
 
 
 # ---------------------------------------------------------------- jobs
