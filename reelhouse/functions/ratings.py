@@ -5,26 +5,47 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import PLAIN_DECIMAL, strip_space
+from reelhouse.functions.text import strip_space
 
 RATING_MIN = "0.5"
 RATING_MAX = "5.0"
 
-# Exact type the rating text is parsed to: wide enough that a sum over a
-# hundred billion ratings of one film cannot overflow.
-RATING_DECIMAL = "decimal(38,18)"
+# Exact type the rating text is parsed to.  One digit short of the maximum
+# precision, so the range test's subtraction stays exact; sums widen to 38
+# digits, enough for a hundred billion ratings of one film.
+RATING_DECIMAL = "decimal(37,18)"
 
 
-def rating_value(col: Column | str, trimmed: Column | None = None) -> Column:
+# A rating text that is, after white space, a plain decimal: optional minus,
+# ASCII digits, optionally a point and more ASCII digits.  Group 1 is the number.
+RATING_TEXT = r"(?U)^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
+_MID, _HALF_WIDTH = "2.75", "2.25"
+
+
+def rating_value(col: Column | str) -> Column:
     """The exact value of a rating written as a plain decimal, else NULL.
 
-    ``trimmed`` may pass the already stripped text to avoid stripping twice.
+    One anchored regular expression both checks the form and extracts the
+    number, so the text is scanned once per row.
+    """
+    number = F.regexp_extract(F.col(col) if isinstance(col, str) else col, RATING_TEXT, 1)
+    return F.when(number != "", number.try_cast(RATING_DECIMAL))
+
+
+def in_rating_range(value: Column) -> Column:
+    """True when ``value`` lies in 0.5 to 5.0 (NULL counts as outside).
+
+    Written as ``|v - 2.75| <= 2.25`` so the decimal is compared once.
     """
-    t = trimmed if trimmed is not None else strip_space(col)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(RATING_DECIMAL))
+    dec = RATING_DECIMAL
+    return F.coalesce(F.abs(value - F.lit(_MID).cast(dec)) <= F.lit(_HALF_WIDTH).cast(dec), F.lit(False))
+
+
+def is_valid_rating(col: Column | str) -> Column:
+    return in_rating_range(rating_value(col))
 
 
-def rating_reason(col: Column | str, trimmed: Column | None = None) -> Column:
+def rating_reason(col: Column | str) -> Column:
     """Why a rating cannot be loaded, or NULL when it is valid.
 
     ``missing`` for NULL or blank text; ``out_of_range`` for a plain decimal
@@ -32,16 +53,10 @@ def rating_reason(col: Column | str, trimmed: Column | None = None) -> Column:
     ``NaN``, digits other than ASCII).
     """
     c = F.col(col) if isinstance(col, str) else col
-    t = trimmed if trimmed is not None else strip_space(c)
-    v = t.try_cast(RATING_DECIMAL)
     return (
-        F.when(c.isNull() | (t == ""), F.lit("missing"))
-        .when(~t.rlike(PLAIN_DECIMAL), F.lit("not_a_number"))
-        .when(
-            v.isNull() | (v < F.lit(RATING_MIN).cast(RATING_DECIMAL))
-            | (v > F.lit(RATING_MAX).cast(RATING_DECIMAL)),
-            F.lit("out_of_range"),
-        )
+        F.when(c.isNull() | (strip_space(c) == ""), F.lit("missing"))
+        .when(~c.rlike(RATING_TEXT), F.lit("not_a_number"))
+        .when(~is_valid_rating(c), F.lit("out_of_range"))
     )
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
-from reelhouse.functions.text import strip_space
 from reelhouse.functions.ratings import (
     RATING_DECIMAL,
+    in_rating_range,
     mean_two_places,
     rating_reason,
     rating_value,
@@ -52,14 +52,14 @@ TITLE_RATINGS_OUT = T.StructType(
 
 
 def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into loadable rows (with ``value``) and rejected rows (with ``reason``)."""
-    trimmed = ratings.select(*FEED_COLUMNS, strip_space("rating").alias("_t"))
-    t = F.col("_t")
-    tagged = trimmed.select(*FEED_COLUMNS, "_t", rating_reason("rating", t).alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).select(
-        *FEED_COLUMNS, t.try_cast(RATING_DECIMAL).alias("value")
-    )
-    rejects = tagged.where(F.col("reason").isNotNull()).drop("_t")
+    """Split the feed into loadable rows (with ``value``) and rejected rows (with ``reason``).
+
+    The two sides test the same condition, so every feed row lands on exactly
+    one side; the reason is worked out only for the rejected rows.
+    """
+    value = rating_value("rating")
+    valid = ratings.where(in_rating_range(value)).select(*FEED_COLUMNS, value.alias("value"))
+    rejects = ratings.where(~in_rating_range(value)).select(*FEED_COLUMNS, rating_reason("rating").alias("reason"))
     return valid, rejects
 
 

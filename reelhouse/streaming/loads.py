@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.ids import format_title_id
-from reelhouse.functions.ratings import RATING_DECIMAL, rating_reason, rating_value
+from reelhouse.functions.ratings import RATING_DECIMAL
 from reelhouse.operators.keys import insert_new_keys
 from reelhouse.plans import financials, ratings, tags
 from reelhouse.sources.snapshots import committed_versions, read_latest, write_version
@@ -61,11 +61,8 @@ def stream_ratings(spark: SparkSession, feed_dir: str, links: DataFrame, title_r
     publishes a new title_ratings snapshot.
     """
     feed = _feed(spark, "movie_ratings", feed_dir, files_per_trigger)
-    tagged = feed.select(*ratings.FEED_COLUMNS, rating_reason("rating").alias("reason"))
-    rejects = tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet").option(
-        "path", f"{out_dir}/rejects"
-    )
-    valid = tagged.where(F.col("reason").isNull()).select(*ratings.FEED_COLUMNS, rating_value("rating").alias("value"))
+    valid, rejected = ratings.split_ratings(feed)
+    rejects = rejected.writeStream.format("parquet").option("path", f"{out_dir}/rejects")
     sums = valid.dropDuplicates(ratings.FEED_COLUMNS).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("value").cast(RATING_DECIMAL)).alias("rating_sum")
     )

@@ -56,13 +56,15 @@ def test_double_rounding_and_copies(spark):
 
 def test_reject_reasons_cover_input(spark):
     t0 = dt.datetime(2020, 1, 1)
-    texts = ["4", " 4.0", "05.0", "3.75", "", None, "4,5", "five", "NaN", "١.٥", "6.0", "-1", "0.4"]
+    texts = ["4", " 4.0", "05.0", "3.75", "", None, "4,5", "five", "NaN", "١.٥", "6.0", "-1", "0.4",
+             "0.5", "5.0", "4.5\t", "\u00a03.0", "5.000000000000000001", "0.499999999999999999", " \t "]
     feed = _feed(spark, [(i, 1, t, t0) for i, t in enumerate(texts)])
     valid, rejects = R.split_ratings(feed)
     reasons = {r["rating"]: r["reason"] for r in rejects.collect()}
     assert reasons == {
         "": "missing", None: "missing", "4,5": "not_a_number", "five": "not_a_number", "NaN": "not_a_number",
         "١.٥": "not_a_number", "6.0": "out_of_range", "-1": "out_of_range", "0.4": "out_of_range",
+        "5.000000000000000001": "out_of_range", "0.499999999999999999": "out_of_range", " \t ": "missing",
     }
     assert valid.count() + rejects.count() == len(texts)
 
