@@ -33,3 +33,31 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+# Session settings the jobs are designed for on a large cluster.  The library
+# never changes a caller's session; pass these to the session builder.
+CLUSTER_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, broadcast join
+    # sides that turn out small, and split skewed join partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits and the starting shuffle width, sized so a task's share of
+    # the data fits in executor memory; adaptive execution shrinks it as needed.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    # Keep the streams' de-duplication state on local disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Arrow batches for the NumPy steps that run inside tasks.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
+
+def cluster_session(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Build a session with ``CLUSTER_SETTINGS`` (and any overrides) applied."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
