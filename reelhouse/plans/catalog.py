@@ -102,6 +102,19 @@ def write_title_lookup_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lookup_layout(spark, path)
 
 
+def lookup_titles_in_layout(spark: SparkSession, base_dir: str, year: int = 2010, title: str = "HOME",
+                            exclude_type: str | None = "tvEpisode") -> DataFrame:
+    """The job's title lookup answered from the stored lookup layout.
+
+    The catalog is stored in the layout first; the lookup then reads one
+    year folder and, within it, only row groups whose key range holds the
+    title.  By default TV episodes and untyped titles are left out, as the
+    box-office job does.
+    """
+    path = write_lookup_layout(read_table(spark, base_dir, "title_basics"), run_dir(spark, "title_lookup_layout"))
+    return find_titles(read_lookup_layout(spark, path), year, title, exclude_type).select(*LOOKUP_COLUMNS)
+
+
 def title_genre_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per catalog title and genre."""
     return genre_pairs(read_table(spark, base_dir, "title_basics"))
@@ -127,6 +140,12 @@ where start_year = 2010 and {_UPPER.format('primary_title')} = 'HOME'
   and list_contains(string_split(genres, ','), 'Drama')
 """
 
+LOOKUP_TITLES_IN_LAYOUT_SQL = f"""
+select title_id, title_type, primary_title, start_year from title_basics
+where start_year = 2010 and {_UPPER.format('primary_title')} = 'HOME'
+  and title_type is not null and title_type <> 'tvEpisode'
+"""
+
 WRITE_TITLE_LOOKUP_LAYOUT_SQL = f"select *, {_UPPER.format('primary_title')} as title_key from title_basics"
 
 TITLE_GENRE_PAIRS_SQL = """

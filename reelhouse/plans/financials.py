@@ -143,6 +143,11 @@ def load_box_office_financials(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TITLE_FINANCIALS).parquet(path)
 
 
+def unmatched_box_office_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries and feed rows the box-office load leaves out, per match rule."""
+    return unmatched_by_rule(match_financials_to_titles(spark, base_dir))
+
+
 def box_office_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean box office of loaded titles per start year, 1991 to 2017."""
     return yearly_box_office(load_box_office_financials(spark, base_dir), read_table(spark, base_dir, "title_basics"))
@@ -221,3 +226,8 @@ from ({LOAD_BOX_OFFICE_FINANCIALS_SQL}) f join title_basics t using (title_id)
 where t.start_year > 1990 and t.start_year < 2018 and f.box_office > 1
 group by t.start_year
 """
+
+UNMATCHED_BOX_OFFICE_ENTRIES_SQL = f"""
+select match_rule, count(*) as n_entries, sum(n_feed_rows) as n_feed_rows
+from ({MATCH_FINANCIALS_TO_TITLES_SQL}) where title_id is null group by match_rule
+"""

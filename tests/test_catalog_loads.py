@@ -32,6 +32,8 @@ def con(sf01):
         (C.write_title_lookup_layout, C.WRITE_TITLE_LOOKUP_LAYOUT_SQL),
         (C.title_genre_pairs, C.TITLE_GENRE_PAIRS_SQL),
         (C.preview_catalog_rows, C.PREVIEW_CATALOG_ROWS_SQL),
+        (C.lookup_titles_in_layout, C.LOOKUP_TITLES_IN_LAYOUT_SQL),
+        (FN.unmatched_box_office_entries, FN.UNMATCHED_BOX_OFFICE_ENTRIES_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf01, con, query, sql):
