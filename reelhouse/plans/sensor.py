@@ -22,6 +22,7 @@ from reelhouse.operators.polynomials import (
     fit_polynomials,
     series_axis,
 )
+from reelhouse.session import materialize
 from reelhouse.sources.feeds import drop_sentinel, export_columns_tsv, scan_sensor_csv
 
 TERMS = (5, 10, 15, 20)
@@ -49,8 +50,11 @@ def fit_readings(readings: DataFrame, terms: Sequence[int] = TERMS, export_dir:
     With ``export_dir``, the cleaned series and the monomial coefficients are
     written there as tab-separated text.
     """
-    axis = clean_series(readings)
-    fits = fit_polynomials(axis, terms)
+    # Both are read several times (fit, fitted values, exports); writing them
+    # once below the shared folder keeps each read from recomputing the
+    # numbering and the solves.
+    axis = materialize(clean_series(readings), "sensor_series")
+    fits = materialize(fit_polynomials(axis, terms), "sensor_fits")
     if export_dir:
         export_columns_tsv(axis.orderBy("series_id", "i"), f"{export_dir}/series", ["series_id", "i", "seq", "x", "y"])
         coeffs = fits.where(F.col("status") == "ok").withColumn("monomial", chebyshev_to_monomial("coeffs"))

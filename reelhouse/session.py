@@ -61,3 +61,15 @@ def cluster_session(builder: SparkSession.Builder, overrides: dict[str, str] | N
     for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the rows a single time
+    (a reliable checkpoint of an uncached plan computes it twice), and the
+    written files outlive any executor.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
