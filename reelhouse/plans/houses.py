@@ -21,6 +21,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.operators.classifiers import (
     N_FEATURES,
@@ -44,7 +45,8 @@ from reelhouse.operators.regression import (
     relative_residual,
 )
 from reelhouse.session import run_dir, shared_dir
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.feeds import scan_csv_defaults
+from reelhouse.sources.tables import SCHEMAS, read_table
 
 OLS_TERMS = ["bedrooms", "bathrooms", "sqft_living", "view", "condition", "grade", "yr_built"]
 SVM_TERMS = ["yr_built", "grade"]
@@ -123,13 +125,34 @@ def svm_confusion(houses: DataFrame, kind: str, seed: int = 42, cost: float = 1.
     return out
 
 
-def _train_test(spark: SparkSession, base_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    houses = read_table(spark, base_dir, "houses")
+def train_test_rows(houses: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Featurised train and test rows of the seeded exact half split."""
     parts = split_rows(houses, seed)
     data = featurized_split(parts).cache()
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
+def _train_test(spark: SparkSession, base_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    return train_test_rows(read_table(spark, base_dir, "houses"), seed)
+
+
+# The headerless house file: declared column types, in file order, and the
+# value a blank field takes (0 for numbers, empty text for text).
+HOUSE_FILE_SCHEMA = T.StructType(
+    [f for f in SCHEMAS["houses"].fields if f.name == "house_id"]
+    + [f for f in SCHEMAS["houses"].fields if f.name != "house_id"]
+)
+HOUSE_FILE_DEFAULTS = {
+    f.name: ("" if isinstance(f.dataType, T.StringType) else 0.0 if isinstance(f.dataType, T.DoubleType) else 0)
+    for f in HOUSE_FILE_SCHEMA.fields if f.name not in ("house_id", "price")
+}
+
+
+def read_house_file(spark: SparkSession, path: str) -> DataFrame:
+    """Houses from a headerless comma file with declared types; blanks take their column's default."""
+    return scan_csv_defaults(spark, path, HOUSE_FILE_SCHEMA, HOUSE_FILE_DEFAULTS)
+
+
 def featurized_split(parts: DataFrame) -> DataFrame:
     """Features and label of split rows, keeping ``split``."""
     return parts.select(
@@ -243,16 +266,19 @@ def train_wide_deep_classifier(spark: SparkSession, base_dir: str, epochs: int =
 
 def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
                        every: int = 5, batch: int = 40, seed: int = 42, model_dir: str | None = None,
-                       overwrite: bool = False) -> tuple[DataFrame, str, WideDeepModel]:
+                       overwrite: bool = False, houses: DataFrame | None = None) -> tuple[DataFrame, str, WideDeepModel]:
     """The whole training job; returns (metrics per round, model directory, model).
 
-    Unknown model types are refused.  Every round's weights are kept, and the
-    test rows are scored under all of them in one pass at the end, so the
-    per-round evaluation costs one job instead of one per round.
+    ``houses`` (for example from ``read_house_file``) replaces the houses
+    table of ``base_dir``.  Unknown model types are refused.  Every round's
+    weights are kept, and the test rows are scored under all of them in one
+    pass at the end, so the per-round evaluation costs one job instead of one
+    per round.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_TYPES)}")
-    train, test = _train_test(spark, base_dir, seed)
+    source = houses if houses is not None else read_table(spark, base_dir, "houses")
+    train, test = train_test_rows(source, seed)
     model = fit_wide_deep(train, MODEL_TYPES[model_type], epochs // every, every, batch, seed=seed, id_col="house_id")
     path = model_dir or run_dir(spark, "price_classifier")
     model.save(spark, path, overwrite=overwrite)
