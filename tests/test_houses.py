@@ -177,3 +177,25 @@ def test_training_job_saves_and_restores(spark, sf001):
     with pytest.raises(ValueError):
         H.run_price_training(spark, sf001, "linear_svm")
     assert not math.isnan(rows[0].value)
+
+
+def test_radial_svm_beats_linear_on_rings(spark):
+    # Made-up points for the test: an inner disc (label 0) inside a ring (label 1).
+    rng = np.random.default_rng(11)
+
+    def rings(n):
+        r = np.concatenate([rng.uniform(0, 1.5, n), rng.uniform(3, 4.5, n)])
+        a = rng.uniform(0, 2 * np.pi, 2 * n)
+        return [(float(x), float(y), float(lab)) for x, y, lab in
+                zip(r * np.cos(a), r * np.sin(a), [0.0] * n + [1.0] * n)]
+
+    from reelhouse.operators.classifiers import fit_linear_svm, fit_rbf_svm, svm_decision
+    train = spark.createDataFrame(rings(150), "x double, y double, label double")
+    test = spark.createDataFrame(rings(150), "x double, y double, label double")
+    lin = fit_linear_svm(train, ["x", "y"], "label")
+    lin_acc = test.select(((svm_decision(lin, ["x", "y"]) > 0).cast("double") == F.col("label")).cast("int").alias("h"))
+    fmap, rbf = fit_rbf_svm(train, ["x", "y"], "label", gamma=0.5)
+    rbf_acc = rbf.transform(fmap.transform(test)).select(((F.col("prediction") == F.col("label")).cast("int")).alias("h"))
+    lin_share = lin_acc.agg(F.avg("h")).first()[0]
+    rbf_share = rbf_acc.agg(F.avg("h")).first()[0]
+    assert rbf_share > 0.95 and rbf_share > lin_share + 0.2
