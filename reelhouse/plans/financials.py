@@ -22,8 +22,8 @@ from reelhouse.operators.keys import insert_new_keys
 from reelhouse.operators.linkage import ENTRY_KEYS, match_titles
 from reelhouse.session import run_dir
 from reelhouse.sources.feeds import scan_tsv_glob
-from reelhouse.sources.snapshots import write_next
-from reelhouse.sources.tables import SCHEMAS, empty, read_table
+from reelhouse.sources.snapshots import read_latest, write_next
+from reelhouse.sources.tables import SCHEMAS, read_table
 
 TITLE_FINANCIALS = T.StructType(
     [
@@ -109,15 +109,19 @@ def scan_feed_files(spark: SparkSession, path_glob: str) -> DataFrame:
 
 def load_financials_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None,
                              existing: DataFrame | None = None, report_root: str | None = None) -> str:
-    """Run the box-office load against ``existing`` (empty by default); return the snapshot path.
+    """Run the box-office load and write the next snapshot of ``target_root``; return its path.
+
+    The existing state is ``existing`` if given, else the target's latest
+    committed snapshot (empty for a new target): existing rows win, so a
+    rerun adds nothing.
 
     The matched entries are written once (a small table: one row per distinct
     entry) and both the load and, with ``report_root``, the report of
     unmatched entries by rule read them back.
     """
     feed, titles = read_table(spark, base_dir, "box_office_feed"), read_table(spark, base_dir, "title_basics")
-    current = existing if existing is not None else empty(spark, TITLE_FINANCIALS)
     root = target_root or run_dir(spark, "title_financials")
+    current = existing if existing is not None else read_latest(spark, root, TITLE_FINANCIALS)
     matches_path = f"{root}_matches"
     match_feed(feed, titles).write.mode("overwrite").parquet(matches_path)
     matches = spark.read.parquet(matches_path)

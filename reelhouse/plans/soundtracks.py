@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from reelhouse.functions.text import PLAIN_DECIMAL, strip_space, year_from_prefix
 from reelhouse.operators.keys import first_per_key, insert_new_keys, row_count
 from reelhouse.session import run_dir
-from reelhouse.sources.snapshots import write_next
+from reelhouse.sources.snapshots import read_latest, write_next
 from reelhouse.sources.tables import empty, read_table
 
 SONG_ID_MAX = 10
@@ -139,13 +139,18 @@ def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str,
                             rejects_root: str | None = None) -> dict[str, str]:
     """Run the four soundtrack loads in order; return the path of each written table.
 
+    Each target starts from ``existing`` if given, else from its latest
+    committed snapshot under ``roots`` (empty for a new target), so a rerun
+    adds nothing.
+
     With ``rejects_root`` the refused song and singer rows are written there.
     """
     f = _feeds(spark, base_dir)
     if rejects_root:
         rejected_rows(f["songs"], f["song_persons"], f["song_credits"]).write.mode("overwrite").parquet(rejects_root)
     roots = roots or {name: run_dir(spark, name) for name in TARGETS}
-    cur = {name: (existing or {}).get(name, empty(spark, schema)) for name, schema in TARGETS.items()}
+    cur = {name: (existing or {}).get(name) for name in TARGETS}
+    cur = {name: df if df is not None else read_latest(spark, roots[name], TARGETS[name]) for name, df in cur.items()}
     states = {
         "songs": new_songs(f["songs"], cur["songs"]),
         "singer_songs": new_singer_songs(f["song_credits"], f["song_persons"], cur["singer_songs"]),

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
 from reelhouse.operators.keys import insert_new_keys, row_count
 from reelhouse.session import run_dir
-from reelhouse.sources.snapshots import write_next
-from reelhouse.sources.tables import empty, read_table
+from reelhouse.sources.snapshots import read_latest, write_next
+from reelhouse.sources.tables import read_table
 
 TAG_MAX_CHARS = 300
 CERTIFICATES = ["G", "PG", "PG-13", "R"]
@@ -89,14 +89,18 @@ def _tag_inputs(spark: SparkSession, base_dir: str):
 
 def load_tags_snapshot(spark: SparkSession, base_dir: str, target_root: str | None = None,
                        existing: DataFrame | None = None, side_root: str | None = None) -> str:
-    """Run the tag load against ``existing`` (empty by default); write and return the snapshot path.
+    """Run the tag load and write the next snapshot of ``target_root``; return its path.
+
+    The existing state is ``existing`` if given, else the target's latest
+    committed snapshot (empty for a new target), so a rerun adds nothing.
 
     With ``side_root`` the refused pairs (``rejects``) and the loaded table's
     row count (``counts``) are written there as well.
     """
     tags, links, titles = _tag_inputs(spark, base_dir)
-    current = existing if existing is not None else empty(spark, TITLE_TAGS)
-    path = write_next(new_title_tags(tags, links, titles, current), target_root or run_dir(spark, "title_tags"))
+    root = target_root or run_dir(spark, "title_tags")
+    current = existing if existing is not None else read_latest(spark, root, TITLE_TAGS)
+    path = write_next(new_title_tags(tags, links, titles, current), root)
     if side_root:
         refused = classify_tag_pairs(tags, links, titles).where(F.col("reason").isNotNull())
         refused.select("movie_id", "tag", "reason").write.mode("overwrite").parquet(f"{side_root}/rejects")

@@ -104,3 +104,26 @@ def test_fk_violations_ignore_nulls(spark):
 def test_enrich_catalog_runs(spark, sf001):
     out = {r.step: r.n_rows for r in CK.enrich_catalog(spark, sf001).collect()}
     assert out["title_ratings"] > 0 and "most_used_songs" in out
+
+
+def test_rerun_on_the_same_target_adds_nothing(spark, sf01, tmp_path):
+    from reelhouse.plans import financials, ratings, tags
+    from reelhouse.sources.snapshots import committed_versions, version_path
+
+    def same_twice(run, root):
+        run(root)
+        run(root)
+        assert committed_versions(spark, root) == [1, 2]
+        first = spark.read.parquet(version_path(root, 1))
+        second = spark.read.parquet(version_path(root, 2))
+        assert first.count() == second.count() and second.exceptAll(first).count() == 0
+
+    same_twice(lambda r: ratings.load_ratings_snapshot(spark, sf01, r), str(tmp_path / "title_ratings"))
+    same_twice(lambda r: tags.load_tags_snapshot(spark, sf01, r), str(tmp_path / "title_tags"))
+    same_twice(lambda r: financials.load_financials_snapshot(spark, sf01, r), str(tmp_path / "title_financials"))
+    roots = {name: str(tmp_path / name) for name in ST.TARGETS}
+    ST.write_soundtrack_tables(spark, sf01, roots)
+    ST.write_soundtrack_tables(spark, sf01, roots)
+    for name, root in roots.items():
+        assert committed_versions(spark, root) == [1, 2]
+        assert spark.read.parquet(version_path(root, 2)).exceptAll(spark.read.parquet(version_path(root, 1))).count() == 0
