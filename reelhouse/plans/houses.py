@@ -44,7 +44,7 @@ from reelhouse.operators.regression import (
     predict_linear,
     relative_residual,
 )
-from reelhouse.session import run_dir, shared_dir
+from reelhouse.session import materialize, run_dir, shared_dir
 from reelhouse.sources.feeds import scan_csv_defaults
 from reelhouse.sources.tables import SCHEMAS, read_table
 
@@ -110,7 +110,7 @@ def fixed_score(df: DataFrame) -> DataFrame:
 def svm_confusion(houses: DataFrame, kind: str, seed: int = 42, cost: float = 1.0) -> DataFrame:
     """Predicted-by-actual cells on the test rows for a linear or radial SVM."""
     labelled = with_mean_label(houses, "price", "actual")
-    parts = split_rows(labelled, seed).select(*SVM_TERMS, "actual", "split").cache()
+    parts = materialize(split_rows(labelled, seed).select(*SVM_TERMS, "actual", "split"), "svm_split")
     train = parts.where(F.col("split") == "train").withColumn("y", F.col("actual").cast("double"))
     test = parts.where(F.col("split") == "test")
     if kind == "linear":
@@ -128,7 +128,7 @@ def svm_confusion(houses: DataFrame, kind: str, seed: int = 42, cost: float = 1.
 def train_test_rows(houses: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Featurised train and test rows of the seeded exact half split."""
     parts = split_rows(houses, seed)
-    data = featurized_split(parts).cache()
+    data = materialize(featurized_split(parts), "house_split")
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
