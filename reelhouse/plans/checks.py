@@ -82,15 +82,22 @@ RAW = ["movie_ratings", "movie_links", "title_ratings", "movie_tags", "box_offic
        "song_persons", "song_credits", "songs", "film_songs", "soundtrack_films"]
 
 
-def run_loads(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Run the four enrichment loads on empty targets; return the written tables."""
-    out = {
-        "title_ratings": spark.read.schema(ratings.TITLE_RATINGS_OUT).parquet(ratings.load_ratings_snapshot(spark, base_dir)),
+def run_loads(spark: SparkSession, base_dir: str, with_ratings: bool = True) -> dict[str, DataFrame]:
+    """Run the enrichment loads on empty targets; return the written tables.
+
+    ``with_ratings=False`` leaves out the ratings load, whose table carries
+    none of the catalog's foreign keys.
+    """
+    out = {}
+    if with_ratings:
+        path = ratings.load_ratings_snapshot(spark, base_dir)
+        out["title_ratings"] = spark.read.schema(ratings.TITLE_RATINGS_OUT).parquet(path)
+    out.update({
         "title_tags": spark.read.schema(tags.TITLE_TAGS).parquet(tags.load_tags_snapshot(spark, base_dir)),
         "title_financials": spark.read.schema(financials.TITLE_FINANCIALS).parquet(
             financials.load_financials_snapshot(spark, base_dir)
         ),
-    }
+    })
     out.update(soundtracks.read_soundtrack_tables(spark, soundtracks.write_soundtrack_tables(spark, base_dir)))
     return out
 
@@ -102,7 +109,8 @@ def feed_reference_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Foreign-key violations of the tables written by the loads."""
-    return catalog_key_violations(run_loads(spark, base_dir), read_table(spark, base_dir, "title_basics"))
+    loaded = run_loads(spark, base_dir, with_ratings=False)
+    return catalog_key_violations(loaded, read_table(spark, base_dir, "title_basics"))
 
 
 def catalog_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:

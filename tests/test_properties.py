@@ -110,3 +110,27 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf01):
                   financials.match_financials_to_titles, catalog.lookup_titles, catalog.title_genre_pairs,
                   soundtracks.soundtrack_rejects, checks.feed_reference_violations]:
         assert not _python_in_plan(query(spark, sf01)), query.__name__
+
+
+def test_expand_counts_all_levels(spark):
+    from reelhouse.operators.ordering import expand_counts
+
+    df = spark.createDataFrame([(1, 12345, 7000), (2, 3, 0), (3, 1, 1), (4, 999, 999)], "k long, c long, t long")
+    out = expand_counts(df, "c", "t", outer=1000, inner=10)
+    got = {(r.k, r.first): r["count"] for r in out.groupBy("k", "first").count().collect()}
+    assert got == {(1, True): 7000, (1, False): 5345, (2, False): 3, (3, True): 1, (4, True): 999}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["b", "a", "c", "a"]), st.integers(0, 3)),
+                min_size=1, max_size=40))
+def test_first_per_key_and_insert_match_brute_force(spark, rows):
+    from reelhouse.operators.keys import first_per_key, insert_new_keys
+
+    df = spark.createDataFrame(rows, "k long, name string, v long")
+    got = sorted(tuple(r) for r in first_per_key(df, "k", ["name", "v"]).collect())
+    want = sorted(min((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])) for k in {r[0] for r in rows})
+    assert got == want
+    existing = spark.createDataFrame([(0, "old", 9)], "k long, name string, v long")
+    merged = sorted(tuple(r) for r in insert_new_keys(existing, first_per_key(df, "k", ["name", "v"]), "k").collect())
+    assert merged == sorted([(0, "old", 9)] + [r for r in want if r[0] != 0])
