@@ -109,7 +109,7 @@ def fit_polynomials(axis: DataFrame, terms: Sequence[int] = (5, 10, 15, 20), ser
     """
     top = max(terms)
     eq = normal_equations(axis, top, series)
-    settings = eq.crossJoin(F.broadcast(axis.sparkSession.createDataFrame([(t,) for t in terms], "terms int")))
+    settings = eq.withColumn("terms", F.explode(F.array(*[F.lit(int(t)) for t in terms])))
     settings = settings.where(F.col("n") >= F.col("terms"))
     a = F.transform(F.sequence(F.lit(0), F.col("terms") - 1),
                     lambda r: F.slice("gram", r * top + 1, F.col("terms")))

@@ -57,11 +57,12 @@ def influence_bands(group_means: DataFrame, mean_col: str = "zip_mean") -> DataF
 
     The first test that holds wins: ``>= mu + sigma`` Very Positive,
     ``>= 0`` Positive, ``>= mu - sigma`` Negative, else Very Negative; NULL
-    when sigma is NULL (fewer than two groups).  The statistics are one row,
-    joined to every group as a broadcast.
+    when sigma is NULL (fewer than two groups).  The two statistics are one
+    aggregation pass over the group means and enter the banding as literals.
     """
-    stats = group_means.agg(F.avg(mean_col).alias("_mu"), F.stddev_samp(mean_col).alias("_sigma"))
-    m, mu, sigma = F.col(mean_col), F.col("_mu"), F.col("_sigma")
+    stats = group_means.agg(F.avg(mean_col).alias("mu"), F.stddev_samp(mean_col).alias("sigma")).first()
+    m = F.col(mean_col)
+    mu, sigma = F.lit(stats["mu"]).cast("double"), F.lit(stats["sigma"]).cast("double")
     band = (
         F.when(sigma.isNull(), F.lit(None).cast("string"))
         .when(m >= mu + sigma, "Very Positive")
@@ -69,4 +70,4 @@ def influence_bands(group_means: DataFrame, mean_col: str = "zip_mean") -> DataF
         .when(m >= mu - sigma, "Negative")
         .otherwise("Very Negative")
     )
-    return group_means.crossJoin(F.broadcast(stats)).withColumn("band", band).drop("_mu", "_sigma")
+    return group_means.withColumn("band", band)
