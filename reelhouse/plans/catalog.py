@@ -45,7 +45,7 @@ def find_titles_by_genre(titles: DataFrame, year: int, title: str, genre: str) -
 
 
 def write_lookup_layout(titles: DataFrame, path: str) -> str:
-    """Write the catalog with ``title_key``, partitioned by year, sorted by key.
+    """Write the catalog with ``title_key`` into the new folder ``path``, partitioned by year, sorted by key.
 
     Range-partitioning on ``(start_year, title_key)`` gives each task a
     contiguous key range, so each writes few year folders and every file is
@@ -55,8 +55,7 @@ def write_lookup_layout(titles: DataFrame, path: str) -> str:
     (
         keyed.repartitionByRange("start_year", "title_key")
         .sortWithinPartitions("start_year", "title_key")
-        .write.mode("overwrite")
-        .option("parquet.bloom.filter.enabled#title_key", "true")
+        .write.option("parquet.bloom.filter.enabled#title_key", "true")
         .partitionBy("start_year")
         .parquet(path)
     )

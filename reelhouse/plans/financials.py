@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from reelhouse.functions.text import canonical_genre, clean_money, normalize_title, year_from_slash_date
 from reelhouse.operators.keys import insert_new_keys
 from reelhouse.operators.linkage import ENTRY_KEYS, match_titles
-from reelhouse.session import run_dir
+from reelhouse.session import materialize, run_dir
 from reelhouse.sources.feeds import scan_tsv_glob
 from reelhouse.sources.snapshots import read_latest, write_next
 from reelhouse.sources.tables import SCHEMAS, read_table
@@ -122,11 +122,9 @@ def load_financials_snapshot(spark: SparkSession, base_dir: str, target_root: st
     feed, titles = read_table(spark, base_dir, "box_office_feed"), read_table(spark, base_dir, "title_basics")
     root = target_root or run_dir(spark, "title_financials")
     current = existing if existing is not None else read_latest(spark, root, TITLE_FINANCIALS)
-    matches_path = f"{root}_matches"
-    match_feed(feed, titles).write.mode("overwrite").parquet(matches_path)
-    matches = spark.read.parquet(matches_path)
+    matches = materialize(match_feed(feed, titles), "box_office_matches")
     if report_root:
-        unmatched_by_rule(matches).write.mode("overwrite").parquet(report_root)
+        unmatched_by_rule(matches).write.parquet(report_root)
     loaded = insert_new_keys(current.select(*TITLE_FINANCIALS.fieldNames()), best_entry_per_title(matches), "title_id")
     return write_next(loaded, root)
 

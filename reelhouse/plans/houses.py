@@ -46,6 +46,7 @@ from reelhouse.operators.regression import (
 )
 from reelhouse.session import materialize, run_dir, shared_dir
 from reelhouse.sources.feeds import scan_csv_defaults
+from reelhouse.sources.snapshots import committed_versions
 from reelhouse.sources.tables import SCHEMAS, read_table
 
 OLS_TERMS = ["bedrooms", "bathrooms", "sqft_living", "view", "condition", "grade", "yr_built"]
@@ -297,9 +298,8 @@ def price_model_dir(spark: SparkSession, base_dir: str, model_type: str = "wide_
 
 
 def model_saved(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """True when the model folder ``path`` holds a finished saved version."""
+    return bool(committed_versions(spark, path))
 
 
 def train_price_classifier(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,

@@ -143,11 +143,12 @@ def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str,
     committed snapshot under ``roots`` (empty for a new target), so a rerun
     adds nothing.
 
-    With ``rejects_root`` the refused song and singer rows are written there.
+    With ``rejects_root`` (a new folder) the refused song and singer rows are
+    written there.
     """
     f = _feeds(spark, base_dir)
     if rejects_root:
-        rejected_rows(f["songs"], f["song_persons"], f["song_credits"]).write.mode("overwrite").parquet(rejects_root)
+        rejected_rows(f["songs"], f["song_persons"], f["song_credits"]).write.parquet(rejects_root)
     roots = roots or {name: run_dir(spark, name) for name in TARGETS}
     cur = {name: (existing or {}).get(name) for name in TARGETS}
     cur = {name: df if df is not None else read_latest(spark, roots[name], TARGETS[name]) for name, df in cur.items()}

@@ -94,7 +94,7 @@ def load_tags_snapshot(spark: SparkSession, base_dir: str, target_root: str | No
     The existing state is ``existing`` if given, else the target's latest
     committed snapshot (empty for a new target), so a rerun adds nothing.
 
-    With ``side_root`` the refused pairs (``rejects``) and the loaded table's
+    With ``side_root`` (a new folder) the refused pairs (``rejects``) and the loaded table's
     row count (``counts``) are written there as well.
     """
     tags, links, titles = _tag_inputs(spark, base_dir)
@@ -103,8 +103,8 @@ def load_tags_snapshot(spark: SparkSession, base_dir: str, target_root: str | No
     path = write_next(new_title_tags(tags, links, titles, current), root)
     if side_root:
         refused = classify_tag_pairs(tags, links, titles).where(F.col("reason").isNotNull())
-        refused.select("movie_id", "tag", "reason").write.mode("overwrite").parquet(f"{side_root}/rejects")
-        row_count(spark.read.schema(TITLE_TAGS).parquet(path), "title_tags").write.mode("overwrite").parquet(
+        refused.select("movie_id", "tag", "reason").write.parquet(f"{side_root}/rejects")
+        row_count(spark.read.schema(TITLE_TAGS).parquet(path), "title_tags").write.parquet(
             f"{side_root}/counts"
         )
     return path

@@ -2,10 +2,12 @@
 
 A target table is a folder of numbered versions (``v00000001``, ...).  A
 version counts only once Spark's committer has written its ``_SUCCESS``
-marker, so a job stopped half-way leaves nothing that readers see, and its
-rerun rewrites the same version number.  Loads read the latest committed
-version as the existing state and write their result as the next one: never
-over the input, and a rerun yields a snapshot with the same rows.
+marker, so a job stopped half-way leaves nothing that readers see.  Nothing
+is ever deleted: when a stopped attempt left a version's folder half
+written, the next attempt writes beside it (``v00000003.r1``) and readers
+take the committed attempt.  Loads read the latest committed version as the
+existing state and write the next one, never over their input; a rerun
+yields a snapshot with the same rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(?:\.r(\d+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,20 +26,34 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the versions under ``root`` that finished writing."""
+def _attempts(spark: SparkSession, root: str) -> dict[int, list[tuple[int, str, bool]]]:
+    """Per version: ``(attempt, folder name, committed)`` for every folder found."""
     fs, p, jvm = _fs(spark, root)
+    found: dict[int, list[tuple[int, str, bool]]] = {}
     if not fs.exists(p):
-        return []
-    found = []
+        return found
     for st in fs.listStatus(p):
         m = _VERSION.match(st.getPath().getName())
-        if m and st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if m and st.isDirectory():
+            committed = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+            found.setdefault(int(m.group(1)), []).append((int(m.group(2) or 0), st.getPath().getName(), committed))
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions under ``root`` with a finished attempt."""
+    return sorted(v for v, tries in _attempts(spark, root).items() if any(c for _, _, c in tries))
+
+
+def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """Folder of the finished attempt at ``version``, or None."""
+    tries = sorted(_attempts(spark, root).get(version, []))
+    done = [name for _, name, committed in tries if committed]
+    return f"{root.rstrip('/')}/{done[0]}" if done else None
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder name of the first attempt at ``version``."""
     return f"{root.rstrip('/')}/v{version:08d}"
 
 
@@ -46,29 +62,42 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, below: int
     versions = [v for v in committed_versions(spark, root) if below is None or v < below]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+    return spark.read.schema(schema).parquet(committed_path(spark, root, versions[-1]))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of ``root``, replacing any earlier attempt at it."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of every committed version under ``root`` together."""
+    paths = [committed_path(spark, root, v) for v in committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def write_next(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of ``root`` and return its path.
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of ``root`` unless that version is already committed.
 
-    The path is overwritten if an earlier, unfinished attempt left files there.
+    A committed version is kept as it is (a replayed step that computes the
+    same rows need not write them again); a half-written earlier attempt is
+    left in place and a new attempt folder is written beside it.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    path = version_path(root, (versions[-1] if versions else 0) + 1)
-    df.write.mode("overwrite").parquet(path)
+    tries = _attempts(spark, root).get(version, [])
+    done = [name for _, name, committed in sorted(tries) if committed]
+    if done:
+        return f"{root.rstrip('/')}/{done[0]}"
+    attempt = max((a for a, _, _ in tries), default=-1) + 1
+    path = version_path(root, version) + (f".r{attempt}" if attempt else "")
+    df.write.parquet(path)
     return path
 
 
+def write_next(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the version after the latest committed one and return its path."""
+    versions = committed_versions(df.sparkSession, root)
+    return write_version(df, root, (versions[-1] if versions else 0) + 1)
+
+
 def export_tsv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headerless tab-separated text files under ``path``."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", False).csv(path)
+    """Write ``df`` as headerless tab-separated text files into the new folder ``path``."""
+    df.write.option("sep", "\t").option("header", False).csv(path)
     return path

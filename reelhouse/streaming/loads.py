@@ -26,7 +26,7 @@ from reelhouse.functions.ids import format_title_id
 from reelhouse.functions.ratings import RATING_DECIMAL
 from reelhouse.operators.keys import insert_new_keys
 from reelhouse.plans import financials, ratings, tags
-from reelhouse.sources.snapshots import committed_versions, read_latest, write_version
+from reelhouse.sources.snapshots import read_all, read_latest, write_version
 from reelhouse.sources.tables import SCHEMAS
 
 
@@ -153,7 +153,7 @@ def stream_box_office(spark: SparkSession, feed_dir: str, titles: DataFrame, out
         )
         state = combined.select("title_id", F.col("b.budget").alias("budget"), F.col("b.box_office").alias("box_office"))
         write_version(state, state_root, batch_id + 1)
-        financials.unmatched_by_rule(matches).write.mode("overwrite").parquet(f"{out_dir}/unmatched/batch={batch_id}")
+        write_version(financials.unmatched_by_rule(matches), f"{out_dir}/unmatched", batch_id + 1)
         matches.unpersist()
 
     queries = [_start(feed.writeStream.foreachBatch(merge), out_dir, "box_office", available_now, interval)]
@@ -169,7 +169,5 @@ def current_financials(spark: SparkSession, out_dir: str, existing: DataFrame |
 
 def unmatched_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Unmatched entries and feed rows per rule over all streamed batches."""
-    if not committed_versions(spark, f"{out_dir}/title_financials_state"):
-        return spark.createDataFrame([], UNMATCHED)
-    rows = spark.read.schema(UNMATCHED).parquet(f"{out_dir}/unmatched")
+    rows = read_all(spark, f"{out_dir}/unmatched", UNMATCHED)
     return rows.groupBy("match_rule").agg(F.sum("n_entries").alias("n_entries"), F.sum("n_feed_rows").alias("n_feed_rows"))

@@ -3,7 +3,7 @@ from pyspark.sql import types as T
 
 from reelhouse.plans import financials
 from reelhouse.sources.feeds import export_columns_tsv, scan_csv_defaults, scan_positional_csv, scan_quoted_csv
-from reelhouse.sources.snapshots import committed_versions, export_tsv, read_latest, write_next
+from reelhouse.sources.snapshots import committed_versions, export_tsv, read_latest, write_next, write_version
 
 
 def test_positional_csv_cuts_at_commas(spark, tmp_path):
@@ -50,6 +50,13 @@ def test_snapshots_version_and_ignore_unfinished(spark, tmp_path):
     assert committed_versions(spark, root) == [1, 2]
     assert read_latest(spark, root, schema).count() == 2
     assert read_latest(spark, root, schema, below=2).count() == 1
+    # The rerun leaves the half-written folder alone and writes a new attempt beside it.
+    path = write_next(spark.createDataFrame([(1,), (2,), (3,)], schema), root)
+    assert path.endswith("v00000003.r1") and (tmp_path / "t" / "v00000003").exists()
+    assert committed_versions(spark, root) == [1, 2, 3] and read_latest(spark, root, schema).count() == 3
+    # A committed version is kept as it is.
+    assert write_version(spark.createDataFrame([(9,)], schema), root, 2).endswith("v00000002")
+    assert read_latest(spark, root, schema, below=3).count() == 2
 
 
 def test_tsv_exports(spark, tmp_path):
