@@ -26,10 +26,13 @@ def rating_value(col: Column | str) -> Column:
     """The exact value of a rating written as a plain decimal, else NULL.
 
     One anchored regular expression both checks the form and extracts the
-    number, so the text is scanned once per row.
+    number; a text that fails it extracts as blank, which ``try_cast`` turns
+    into NULL, so the expression holds the regular expression only once.
+    Catalyst inlines this expression wherever the value is used (the range
+    filter and the projection), so each copy costs one scan of the text.
     """
     number = F.regexp_extract(F.col(col) if isinstance(col, str) else col, RATING_TEXT, 1)
-    return F.when(number != "", number.try_cast(RATING_DECIMAL))
+    return number.try_cast(RATING_DECIMAL)
 
 
 def in_rating_range(value: Column) -> Column:
