@@ -127,8 +127,10 @@ REPORT_SCHEMA = T.StructType([
 def enrich_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the loads, their checks and the five catalog reports; one row per output.
 
-    Each output is counted in its own job, reading the tables the loads
-    wrote; the summary is a small local table built from those counts.
+    The loads write their tables first.  The checks and reports then read
+    those tables; each output becomes a one-row count and the counts are
+    unioned, so the summary is one lazy plan whose branches Spark schedules
+    side by side in a single job instead of one job per output.
     """
     titles = read_table(spark, base_dir, "title_basics")
     loaded = run_loads(spark, base_dir)
@@ -145,8 +147,13 @@ def enrich_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
             loaded["person_basics"], loaded["singer_songs"], loaded["title_songs"], titles)),
         ("most_used_songs", "report", soundtracks.song_film_counts(loaded["songs"], loaded["title_songs"], titles)),
     ]
-    rows = [(step, kind, df.count()) for step, kind, df in outputs]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(step).alias("step"), F.lit(kind).alias("kind"), "n_rows"
+        )
+        for step, kind, df in outputs
+    ]
+    return _union(counts)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,8 +1,9 @@
 import pytest
 
 from reelhouse.plans import checks as CK
+from reelhouse.plans import ratings as R
 from reelhouse.plans import soundtracks as ST
-from reelhouse.sources.tables import SCHEMAS
+from reelhouse.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same, duckdb_over
 
 
@@ -101,9 +102,21 @@ def test_fk_violations_ignore_nulls(spark):
     assert got == [("c.k", "b", 2)]
 
 
-def test_enrich_catalog_runs(spark, sf001):
-    out = {r.step: r.n_rows for r in CK.enrich_catalog(spark, sf001).collect()}
-    assert out["title_ratings"] > 0 and "most_used_songs" in out
+def test_enrich_catalog_counts_every_output(spark, sf001):
+    summary = CK.enrich_catalog(spark, sf001)
+    assert [(f.name, f.dataType) for f in summary.schema] == [(f.name, f.dataType) for f in CK.REPORT_SCHEMA]
+    out = {r.step: (r.kind, r.n_rows) for r in summary.collect()}
+    loads = ["title_ratings", "title_tags", "title_financials", "songs", "singer_songs", "person_basics",
+             "title_songs"]
+    reports = ["rating_histogram", "certificate_tag_stats", "box_office_by_year", "productive_singers",
+               "most_used_songs"]
+    assert {s for s, (k, _) in out.items() if k == "load"} == set(loads)
+    assert {s for s, (k, _) in out.items() if k == "report"} == set(reports)
+    assert out["title_ratings"][1] == read_table(spark, sf001, "title_ratings").count()
+    assert out["feed_reference_violations"][1] == CK.feed_reference_violations(spark, sf001).count()
+    assert out["catalog_foreign_key_violations"][1] == CK.catalog_foreign_key_violations(spark, sf001).count()
+    assert out["rating_histogram"][1] == R.rating_histogram(spark, sf001).count()
+    assert out["most_used_songs"][1] == ST.most_used_songs(spark, sf001).count()
 
 
 def test_rerun_on_the_same_target_adds_nothing(spark, sf01, tmp_path):
