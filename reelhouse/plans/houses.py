@@ -32,6 +32,7 @@ from reelhouse.operators.classifiers import (
     fit_linear_svm,
     fit_rbf_svm,
     seeded_split,
+    spread_over_cores,
     svm_decision,
     with_mean_label,
 )
@@ -247,6 +248,7 @@ def train_wide_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_deep_classifier(spark: SparkSession, base_dir: str, max_iter: int = 100, seed: int = 42) -> DataFrame:
     """Feed-forward network (100, 75, 50, 25 hidden units) on standardised features."""
     train, test = _train_test(spark, base_dir)
+    train = spread_over_cores(train)
     scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=True, withStd=True).fit(_vectors(train))
     mlp = MultilayerPerceptronClassifier(featuresCol="sv", labelCol="label", layers=[N_FEATURES, *HIDDEN, 2],
                                          maxIter=max_iter, seed=seed, blockSize=128)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators.classifiers import binary_metrics, confusion_cells, seeded_split
+from reelhouse.operators.classifiers import binary_metrics, confusion_cells, seeded_split, spread_over_cores
 from reelhouse.operators.neural import NetSpec, gradient, init_params
 from reelhouse.operators.ordering import running_totals
 from reelhouse.operators.regression import influence_bands
@@ -145,6 +145,17 @@ def test_trained_classifiers_beat_baseline(spark, sf01, query):
     assert got["auc"] > 0.75
 
 
+def test_spread_over_cores_keeps_every_row(spark):
+    n = spark.sparkContext.defaultParallelism
+    rows = [(i % 7, float(i)) for i in range(500)] + [(None, None), (3, 3.0), (3, 3.0)]
+    one = spark.createDataFrame(rows, "k int, v double").coalesce(1)
+    spread = spread_over_cores(one)
+    assert spread.rdd.getNumPartitions() == n
+    assert sorted(spread.collect(), key=repr) == sorted(one.collect(), key=repr)
+    wide = spark.createDataFrame(rows, "k int, v double").repartition(n + 1)
+    assert spread_over_cores(wide) is wide
+
+
 def test_gradient_check():
     spec = NetSpec(5, (4, 3), wide=True, deep=True)
     rng = np.random.default_rng(0)
