@@ -1,5 +1,6 @@
 import datetime as dt
-from decimal import Decimal
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,27 @@ def test_reject_reasons_cover_input(spark):
     assert valid.count() + rejects.count() == len(texts)
 
 
+def test_hot_film_mean_is_exact_and_partially_aggregated(spark):
+    t0 = dt.datetime(2020, 1, 1)
+    texts = ["0.5", "1.0", "3.5", "4.25", "5.0", " 4.0", "05.0", "4.125", "6.0", "five", None, "2.75 "]
+    rows = []
+    for i in range(3000):
+        movie = 1 if i % 3 == 0 else 2 + i % 50  # film 1 holds a third of all rows
+        rows.append((i % 400, movie, texts[(i * 7) % len(texts)], t0 + dt.timedelta(seconds=i % 11)))
+    rows += rows[:300]  # redelivered exact copies count once
+    counts, sums = {}, {}
+    for user, movie, text, at in set(rows):
+        t = (text or "").strip()
+        if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t) and Decimal("0.5") <= Decimal(t) <= Decimal("5.0"):
+            counts[movie] = counts.get(movie, 0) + 1
+            sums[movie] = sums.get(movie, Decimal(0)) + Decimal(t)
+    expected = {m: (n, (sums[m] / n).quantize(Decimal("0.01"), ROUND_HALF_UP)) for m, n in counts.items()}
+    means = R.mean_rating_per_movie(_feed(spark, rows))
+    assert {r["movie_id"]: (r["n_ratings"], r["mean_rating"]) for r in means.collect()} == expected
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "hashpartitioning(movie_id" in plan
+
+
 def test_smallest_movie_wins_a_shared_title(spark):
     t0 = dt.datetime(2020, 1, 1)
     feed = _feed(spark, [(1, 7, "2.0", t0), (1, 5, "4.0", t0), (1, 9, "1.0", t0)])
