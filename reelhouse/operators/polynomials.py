@@ -92,11 +92,16 @@ def normal_equations(axis: DataFrame, max_terms: int, series: str = "series_id")
         "series_id", "n",
         F.posexplode(F.concat("gram", "rhs")).alias("pos", "v"),
     )
-    summed = flat.groupBy("series_id", "pos").agg(F.sum("v").alias("v"))
-    counts = parts.groupBy("series_id").agg(F.sum("n").alias("n"))
-    gathered = summed.groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_e"))
+    # Each task's reading count rides along on its first element only, so one
+    # aggregation sums both and the per-task accumulation runs once.
+    summed = flat.groupBy("series_id", "pos").agg(
+        F.sum("v").alias("v"), F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("n")
+    )
+    gathered = summed.groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_e"), F.sum("n").alias("n")
+    )
     values = F.transform("_e", lambda e: e["v"])
-    return gathered.join(counts, "series_id").select(
+    return gathered.select(
         "series_id", "n", F.slice(values, 1, size).alias("gram"), F.slice(values, size + 1, max_terms).alias("rhs")
     )
 
