@@ -9,7 +9,7 @@ solution; a malformed one gets ``'invalid'``.  Neither fails the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,17 +40,25 @@ def solve_one(a, b) -> tuple[str, list[float] | None]:
     return "ok", np.linalg.solve(m, v).tolist()
 
 
-def solve_systems(systems: DataFrame, key: str = "system_id", a: str = "a", b: str = "b") -> DataFrame:
-    """``(key, status, x)`` for each system row."""
-    key_type = systems.schema[key].dataType
-    out_schema = T.StructType([T.StructField(key, key_type)] + SOLUTION.fields)
+def solve_systems(systems: DataFrame, key: str = "system_id", a: str = "a", b: str = "b",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """``(key, *keep, status, x)`` for each system row.
+
+    ``keep`` columns pass through unchanged, so callers need not join the
+    solutions back to their systems (which would compute the systems twice).
+    """
+    carried = [key, *keep]
+    out_schema = T.StructType([T.StructField(c, systems.schema[c].dataType) for c in carried] + SOLUTION.fields)
 
     def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             solved = [solve_one(ai, bi) for ai, bi in zip(pdf[a], pdf[b])]
-            yield pd.DataFrame({key: pdf[key], "status": [s for s, _ in solved], "x": [x for _, x in solved]})
+            out = pdf[carried].copy()
+            out["status"] = [s for s, _ in solved]
+            out["x"] = [x for _, x in solved]
+            yield out
 
-    return systems.select(key, a, b).mapInPandas(solve_batches, out_schema)
+    return systems.select(*carried, a, b).mapInPandas(solve_batches, out_schema)
 
 
 def systems_from_rows(rows: DataFrame, key: str = "system_id") -> DataFrame:

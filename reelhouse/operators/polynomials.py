@@ -122,10 +122,8 @@ def fit_polynomials(axis: DataFrame, terms: Sequence[int] = (5, 10, 15, 20), ser
         F.concat_ws(":", F.col("series_id").cast("string"), F.col("terms").cast("string")).alias("system_id"),
         "series_id", "terms", a.alias("a"), F.slice("rhs", 1, F.col("terms")).alias("b"),
     )
-    solved = solve_systems(systems, "system_id")
-    return systems.select("system_id", "series_id", "terms").join(solved, "system_id").select(
-        "series_id", "terms", "status", F.col("x").alias("coeffs")
-    )
+    solved = solve_systems(systems, "system_id", keep=["series_id", "terms"])
+    return solved.select("series_id", "terms", "status", F.col("x").alias("coeffs"))
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -70,6 +70,17 @@ def test_solver_pivot_and_singular(spark):
     assert got[2] == ("singular", None) and got[3] == ("invalid", None) and got[4] == ("invalid", None)
 
 
+def test_solver_carries_kept_columns(spark):
+    df = spark.createDataFrame(
+        [(1, "left", 7, [[2.0]], [4.0]), (2, None, 8, [[0.0]], [1.0])],
+        "system_id long, tag string, terms int, a array<array<double>>, b array<double>",
+    )
+    out = solve_systems(df, keep=["tag", "terms"])
+    assert out.columns == ["system_id", "tag", "terms", "status", "x"]
+    got = {r.system_id: (r.tag, r.terms, r.status, r.x) for r in out.collect()}
+    assert got == {1: ("left", 7, "ok", [2.0]), 2: (None, 8, "singular", None)}
+
+
 def test_row_form_matches_numpy(spark):
     rng = np.random.default_rng(2)
     rows, want = [], {}
