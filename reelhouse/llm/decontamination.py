@@ -76,7 +76,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, share: float
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``share`` of the item's windows, ``verbatim``.
 
     Needs (doc_id, text) and (item_id, text); other columns are ignored.  One row
-    per pair.  ``verbatim`` tells whether all slot values are equal.  Nulls and
+    per pair.  ``verbatim`` tells whether all slot values are equal but for capitals.  Nulls and
     texts without words match nothing.  An item of fewer words than a window
     matches only a document that consists of it.  Repeated rows change nothing.
     """
@@ -104,7 +104,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, share: float
     slots = F.filter("pairs", lambda p: F.substring(p["item_values"], 1, 1).isin(NUMBER, UNIT, NAME))
     values = F.size(F.array_distinct(F.transform(slots, lambda p: p["item_values"])))
     return aligned.where(values == F.size(slots)).select(
-        "doc_id", "item_id", "share", F.forall(slots, lambda p: p["item_values"].eqNullSafe(p["doc_values"])).alias("verbatim"))
+        "doc_id", "item_id", "share", F.forall(slots, lambda p: F.ltrim(p["item_values"], F.lit(NAME)).eqNullSafe(F.ltrim(p["doc_values"], F.lit(NAME)))).alias("verbatim"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
