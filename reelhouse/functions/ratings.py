@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import strip_space
 
-RATING_MIN = "0.5"
-RATING_MAX = "5.0"
-
-# Exact type the rating text is parsed to.  One digit short of the maximum
-# precision, so the range test's subtraction stays exact; sums widen to 38
-# digits, enough for a hundred billion ratings of one film.
+# Exact type the rating text is parsed to, enough for sums of a hundred
+# billion ratings of one film.  Longer fractions are rounded to 18 places.
 RATING_DECIMAL = "decimal(37,18)"
 
 
 # A rating text that is, after white space, a plain decimal: optional minus,
 # ASCII digits, optionally a point and more ASCII digits.  Group 1 is the number.
 RATING_TEXT = r"(?U)^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
-_MID, _HALF_WIDTH = "2.75", "2.25"
+# Such a text with a value from 0.5 to 5, however many places it has.
+RATING_IN_RANGE = r"(?U)^\s*0*(?:0?\.[5-9][0-9]*|[1-4](?:\.[0-9]+)?|5(?:\.0+)?)\s*$"
 
 
 def rating_value(col: Column | str) -> Column:
@@ -35,17 +32,10 @@ def rating_value(col: Column | str) -> Column:
     return number.try_cast(RATING_DECIMAL)
 
 
-def in_rating_range(value: Column) -> Column:
-    """True when ``value`` lies in 0.5 to 5.0 (NULL counts as outside).
-
-    Written as ``|v - 2.75| <= 2.25`` so the decimal is compared once.
-    """
-    dec = RATING_DECIMAL
-    return F.coalesce(F.abs(value - F.lit(_MID).cast(dec)) <= F.lit(_HALF_WIDTH).cast(dec), F.lit(False))
-
-
 def is_valid_rating(col: Column | str) -> Column:
-    return in_rating_range(rating_value(col))
+    """True for a plain decimal from 0.5 to 5.0, tested on the text itself, so no place is rounded away."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c.rlike(RATING_TEXT) & c.rlike(RATING_IN_RANGE), F.lit(False))
 
 
 def rating_reason(col: Column | str) -> Column:

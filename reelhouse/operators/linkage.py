@@ -18,11 +18,10 @@ candidates         box office    result (``match_rule``)
 2 or more          exactly 1     none (``gap``)
 =================  ============  ===================================
 
-Plan: the (small) entries are inner-joined to the catalog on
-``(year, title key)`` so that the catalog is only streamed, never shuffled
-whole when the entries fit a broadcast; candidate counts are aggregated per
-entry, then joined back to all entries.  Per-entry aggregation is partial, so
-a very common title (``Pilot``) is reduced map-side.
+Plan: the catalog is first summed up per year and title, and per genre within
+those; both are partial aggregations, so a very common title (``Pilot``) is
+reduced before the shuffle.  Each entry then meets at most one row of either,
+so the joins never multiply rows.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import list_contains, title_key
+from reelhouse.functions.text import split_list, title_key
 
 ENTRY_KEYS = ["release_year", "title", "genre", "budget", "box_office"]
 
@@ -44,20 +43,20 @@ def match_titles(entries: DataFrame, titles: DataFrame) -> DataFrame:
     catalog = titles.select(
         "title_id", "title_type", "genres", F.col("start_year").alias("_year"), title_key("primary_title").alias("_key")
     )
-    keys = entries.select(*ENTRY_KEYS)
-    cand = keys.join(catalog, (keys.release_year == catalog._year) & (keys.title == catalog._key))
     not_episode = F.col("title_type").isNotNull() & (F.col("title_type") != "tvEpisode")
-    has_genre = list_contains("genres", F.col("genre"))
-    stats = cand.groupBy(*ENTRY_KEYS).agg(
+    by_title = catalog.groupBy("_year", "_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("title_id").alias("_any"),
         F.count_if(not_episode).alias("_n_type"),
         F.max(F.when(not_episode, F.col("title_id"))).alias("_by_type"),
-        F.count_if(has_genre).alias("_n_genre"),
-        F.max(F.when(has_genre, F.col("title_id"))).alias("_by_genre"),
     )
-    cond = [entries[k].eqNullSafe(stats[k]) for k in ENTRY_KEYS]
-    joined = entries.join(stats, cond, "left").select(entries["*"], *[stats[c] for c in stats.columns if c.startswith("_")])
+    by_genre = catalog.select("_year", "_key", "title_id", F.explode(F.array_distinct(split_list("genres"))).alias("_genre")).groupBy(
+        F.col("_year").alias("_genre_year"), F.col("_key").alias("_genre_key"), "_genre").agg(
+        F.count(F.lit(1)).alias("_n_genre"), F.max("title_id").alias("_by_genre"))
+    joined = entries.join(by_title, (F.col("release_year") == F.col("_year")) & (F.col("title") == F.col("_key")), "left").join(
+        by_genre, (F.col("release_year") == F.col("_genre_year")) & (F.col("title") == F.col("_genre_key")) & (
+            F.col("genre") == F.col("_genre")), "left").select(
+        *entries.columns, "_n", "_any", "_n_type", "_by_type", F.coalesce("_n_genre", F.lit(0)).alias("_n_genre"), "_by_genre")
     n = F.coalesce(F.col("_n"), F.lit(0))
     rule = (
         F.when(n == 0, "no_candidate")

@@ -241,8 +241,9 @@ def train_wide_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic-loss linear classifier on the 86 features, evaluated on held-out rows."""
     train, test = _train_test(spark, base_dir)
     model = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=200, regParam=0.0).fit(_vectors(train))
-    scored = model.transform(_vectors(test)).withColumn("probability", vector_to_array("probability")[1])
-    return binary_metrics(scored.select("label", "probability"))
+    scored = model.transform(_vectors(test)).select(
+        "label", vector_to_array("probability")[1].alias("probability"), vector_to_array("rawPrediction")[1].alias("logit"))
+    return binary_metrics(scored, logit="logit")
 
 
 def train_deep_classifier(spark: SparkSession, base_dir: str, max_iter: int = 100, seed: int = 42) -> DataFrame:
@@ -253,10 +254,10 @@ def train_deep_classifier(spark: SparkSession, base_dir: str, max_iter: int = 10
     mlp = MultilayerPerceptronClassifier(featuresCol="sv", labelCol="label", layers=[N_FEATURES, *HIDDEN, 2],
                                          maxIter=max_iter, seed=seed, blockSize=128)
     model = mlp.fit(scaler.transform(_vectors(train)))
-    scored = model.transform(scaler.transform(_vectors(test))).withColumn(
-        "probability", vector_to_array("probability")[1]
-    )
-    return binary_metrics(scored.select("label", "probability"))
+    raw = vector_to_array("rawPrediction")
+    scored = model.transform(scaler.transform(_vectors(test))).select(
+        "label", vector_to_array("probability")[1].alias("probability"), (raw[1] - raw[0]).alias("logit"))
+    return binary_metrics(scored, logit="logit")
 
 
 def train_wide_deep_classifier(spark: SparkSession, base_dir: str, epochs: int = 40, every: int = 5,
@@ -264,7 +265,7 @@ def train_wide_deep_classifier(spark: SparkSession, base_dir: str, epochs: int =
     """Joint linear-plus-network classifier, trained together, evaluated on held-out rows."""
     train, test = _train_test(spark, base_dir, seed)
     model = fit_wide_deep(train, MODEL_TYPES["wide_deep"], epochs // every, every, batch, seed=seed, id_col="house_id")
-    return binary_metrics(model.score(test.select("label", "features")))
+    return binary_metrics(model.score(test.select("label", "features")), logit="logit")
 
 
 def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
@@ -286,7 +287,7 @@ def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wi
     path = model_dir or run_dir(spark, "price_classifier")
     model.save(spark, path, overwrite=overwrite)
     scored = score_rounds(test.select("label", "features"), model, model.history)
-    metrics = binary_metrics(scored, group="round").select(
+    metrics = binary_metrics(scored, group="round", logit="logit").select(
         (F.col("round") * every).cast("int").alias("epoch"), "metric", "value"
     )
     return metrics, path, model
@@ -305,14 +306,14 @@ def model_saved(spark: SparkSession, path: str) -> bool:
 
 
 def train_price_classifier(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
-                           every: int = 5, batch: int = 40) -> DataFrame:
+                           every: int = 5, batch: int = 40, overwrite: bool = False) -> DataFrame:
     """Per round of ``every`` epochs, the held-out metrics of the chosen model.
 
-    The model is saved to ``price_model_dir``; this job asks to replace a
-    model saved there by an earlier run with the same settings.
+    The model is saved to ``price_model_dir``.  One saved there by an earlier
+    run with the same settings is replaced only with ``overwrite``.
     """
     path = price_model_dir(spark, base_dir, model_type, epochs, every, batch)
-    return run_price_training(spark, base_dir, model_type, epochs, every, batch, model_dir=path, overwrite=True)[0]
+    return run_price_training(spark, base_dir, model_type, epochs, every, batch, model_dir=path, overwrite=overwrite)[0]
 
 
 def score_saved_model(spark: SparkSession, base_dir: str, model_dir: str, seed: int = 42) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
 from reelhouse.functions.ratings import (
     RATING_DECIMAL,
-    in_rating_range,
+    is_valid_rating,
     mean_two_places,
     rating_reason,
     rating_value,
@@ -58,8 +58,8 @@ def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     one side; the reason is worked out only for the rejected rows.
     """
     value = rating_value("rating")
-    valid = ratings.where(in_rating_range(value)).select(*FEED_COLUMNS, value.alias("value"))
-    rejects = ratings.where(~in_rating_range(value)).select(*FEED_COLUMNS, rating_reason("rating").alias("reason"))
+    valid = ratings.where(is_valid_rating("rating")).select(*FEED_COLUMNS, value.alias("value"))
+    rejects = ratings.where(~is_valid_rating("rating")).select(*FEED_COLUMNS, rating_reason("rating").alias("reason"))
     return valid, rejects
 
 

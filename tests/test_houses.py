@@ -99,6 +99,20 @@ def test_running_totals_match_cumsum(spark):
     assert all(got[i] == want[i] for i in range(3000))
 
 
+def test_running_totals_with_other_columns(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.lit(1).alias("v"), F.col("id").cast("string").alias("other"))
+    totals = running_totals(df, [F.col("k")], ["v"], num_partitions=8).agg(F.count_distinct("cum_v"), F.max("cum_v")).first()
+    assert tuple(totals) == (400_000, 400_000)
+
+
+def test_log_loss_keeps_certain_rows(spark):
+    rows = [(1.0, 0.0, -800.0), (0.0, 1.0, 700.0), (1.0, 1.0, 900.0), (0.0, 0.5, 0.0)]
+    df = spark.createDataFrame(rows, "label double, probability double, logit double")
+    loss = lambda **k: {r.metric: r.value for r in binary_metrics(df, **k).collect()}["loss"]
+    assert loss(logit="logit") == pytest.approx((1500 + np.log(2)) / 4)
+    assert loss() == np.inf
+
+
 def test_metrics_against_brute_force(spark):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 400).astype(float)

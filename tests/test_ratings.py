@@ -5,6 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.functions.ratings import is_valid_rating
 from reelhouse.plans import ratings as R
 from reelhouse.sources.tables import SCHEMAS
 from tests.compare import assert_same, duckdb_over
@@ -109,3 +110,9 @@ def test_approx_raters_within_five_percent(spark, sf01):
     )
     assert bad.count() == 0
     assert est.count() == exact.count()
+
+
+def test_rating_range_is_tested_on_every_place(spark):
+    texts = ["0.5", "5.0000000000000000001", "5.000", "0.4999999999999999999999", "04.25", " 3 ", "-1", "5.01"]
+    got = [r.ok for r in spark.createDataFrame([(t,) for t in texts], "t string").select(is_valid_rating("t").alias("ok")).collect()]
+    assert got == [True, False, True, False, True, True, False, False]

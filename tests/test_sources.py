@@ -31,6 +31,13 @@ def test_csv_defaults_fill_blanks(spark, tmp_path):
         scan_csv_defaults(spark, str(tmp_path / "missing.csv"), schema, {}).collect()
 
 
+def test_csv_text_that_fits_no_type_fails_the_read(spark, tmp_path):
+    (tmp_path / "h.csv").write_text("1,abc\n")  # a made-up corrupt number
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("beds", T.IntegerType())])
+    with pytest.raises(Exception, match="beds cannot hold abc"):
+        scan_csv_defaults(spark, str(tmp_path / "h.csv"), schema, {"beds": 0}).collect()
+
+
 def test_tab_feed_files_read_as_one_table(spark, tmp_path):
     for i in range(3):
         (tmp_path / f"feed{i}.tsv").write_text(f'1/2/20{i}0\t"Title {i}\tDrama\t$1,000\t$2,000\n')
