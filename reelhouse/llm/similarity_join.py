@@ -28,17 +28,18 @@ from reelhouse.llm.tables import plain_words, read_corpus
 from reelhouse.session import materialize
 
 HASHES = 32          # hash functions that paths draw from
-BRANCHES = 4         # tokens chosen per set and step
+BRANCHES = 4         # tokens chosen per set in the first step of a run
+LATER_BRANCHES = 2   # and in later steps
 SMALL_BUCKET = 200   # compared by brute force at once
 BLOCK = 500          # sets per block of a large bucket
 MAX_STEPS = 8        # after so many splits a bucket is compared in blocks
 COLUMNS_AT_ONCE = 8192
 
 
-def runs_for(recall: float, similarity: float, steps: int = 2) -> int:
-    """Runs that find a pair of the given similarity with probability ``recall``."""
-    found = (1 - (1 - similarity) ** BRANCHES) ** steps
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - found)))
+def runs_for(recall: float, similarity: float) -> int:
+    """Runs that find a pair of the given similarity with probability ``recall`` if buckets are split twice."""
+    stays = similarity * (1 - (1 - similarity) ** LATER_BRANCHES)
+    return max(1, math.ceil(math.log(1 - recall) / (BRANCHES * math.log(1 - stays))))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +59,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "print", "tokens"])
 
 
-def _split(members: DataFrame, sets: DataFrame, runs: int) -> DataFrame:
+def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
     """One step: each set goes to the buckets of its least tokens under the path's functions."""
-    chosen = F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda b: F.xxhash64(
+    chosen = F.transform(F.sequence(F.lit(0), F.lit(LATER_BRANCHES - 1)), lambda b: F.xxhash64(
         "path", b, F.get("tokens", F.pmod(F.xxhash64("path", b), F.lit(HASHES)).cast("int"))))
     return members.join(sets.select("id", "tokens"), "id").select(
         "id", F.col("n").alias("parent_n"), F.explode(F.array_distinct(chosen)).alias("path"))
@@ -85,7 +86,7 @@ def _buckets(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         rest = split.where(~ready)
         if rest.isEmpty():
             break
-        split = _split(rest, sets, runs)
+        split = _split(rest, sets)
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
