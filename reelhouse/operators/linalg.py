@@ -9,7 +9,7 @@ solution; a malformed one gets ``'invalid'``.  Neither fails the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,21 +23,35 @@ SOLUTION = T.StructType([
 ])
 
 
-def solve_one(a, b) -> tuple[str, list[float] | None]:
-    """Status and solution of ``a x = b`` for one system."""
+def _as_arrays(a, b) -> tuple[np.ndarray, np.ndarray] | None:
+    """Matrix and right-hand side of one system, or None if it is malformed."""
     if a is None or b is None:
-        return "invalid", None
+        return None
     try:
-        m = np.array([list(r) for r in a], dtype=float)
-        v = np.array(list(b), dtype=float)
+        m, v = np.array([list(r) for r in a], dtype=float), np.array(list(b), dtype=float)
     except (TypeError, ValueError):
-        return "invalid", None
-    n = len(v)
-    if m.shape != (n, n) or n == 0 or not np.all(np.isfinite(m)) or not np.all(np.isfinite(v)):
-        return "invalid", None
-    if np.linalg.matrix_rank(m) < n:
-        return "singular", None
-    return "ok", np.linalg.solve(m, v).tolist()
+        return None
+    well_formed = len(v) > 0 and m.shape == (len(v), len(v)) and np.isfinite(m).all() and np.isfinite(v).all()
+    return (m, v) if well_formed else None
+
+
+def solve_batch(a: Iterable, b: Iterable) -> list[tuple[str, list[float] | None]]:
+    """Status and solution of each system ``a[i] x = b[i]``; systems of one size are solved together."""
+    systems = [_as_arrays(ai, bi) for ai, bi in zip(a, b)]
+    out: list[tuple[str, list[float] | None]] = [("invalid", None)] * len(systems)
+    by_size: dict[int, list[int]] = {}
+    for i, system in enumerate(systems):
+        if system is not None:
+            by_size.setdefault(len(system[1]), []).append(i)
+    for n, members in by_size.items():
+        places = np.array(members)
+        m, v = np.stack([systems[i][0] for i in members]), np.stack([systems[i][1] for i in members])
+        full = np.linalg.matrix_rank(m) == n
+        for i in places[~full]:
+            out[i] = ("singular", None)
+        for i, x in zip(places[full], np.linalg.solve(m[full], v[full][..., None])[..., 0].tolist()):
+            out[i] = ("ok", x)
+    return out
 
 
 def solve_systems(systems: DataFrame, key: str = "system_id", a: str = "a", b: str = "b",
@@ -52,7 +66,7 @@ def solve_systems(systems: DataFrame, key: str = "system_id", a: str = "a", b: s
 
     def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            solved = [solve_one(ai, bi) for ai, bi in zip(pdf[a], pdf[b])]
+            solved = solve_batch(pdf[a], pdf[b])
             out = pdf[carried].copy()
             out["status"] = [s for s, _ in solved]
             out["x"] = [x for _, x in solved]

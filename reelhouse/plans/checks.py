@@ -5,8 +5,9 @@
 * ``catalog_foreign_key_violations``: the six foreign keys of the enriched
   catalog, checked on the tables the loads wrote.
 * ``catalog_load_counts``: row counts of every written table.
+* ``catalog_title_profiles``: the enriched catalog, one row per title.
 * ``enrich_catalog``: the four loads, their checks and the five reports, as
-  one job whose output lists what each step produced.
+  one job whose output lists what each step produced and where it is.
 
 Each check counts child rows per value before the anti join against the
 parent keys, so hot values cross the shuffle pre-aggregated.
@@ -18,7 +19,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
 from reelhouse.functions.text import strip_space
@@ -118,27 +118,47 @@ def catalog_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_counts(run_loads(spark, base_dir))
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("step", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-])
+def title_profiles(loaded: dict[str, DataFrame], titles: DataFrame) -> DataFrame:
+    """Each catalog title with what the loads know of it: rating, tags, money and songs.
+
+    Every loaded table is brought to one row per title first, so no join
+    multiplies rows.  Titles without tags or songs get empty arrays.
+    """
+    def listed(rows: DataFrame, column: str, name: str) -> DataFrame:
+        return rows.groupBy("title_id").agg(F.sort_array(F.collect_list(column)).alias(name))
+
+    ratings_by_title = loaded["title_ratings"].groupBy(rtrim_spaces("title_id").alias("title_id")).agg(
+        F.max("movielens_rating").alias("movielens_rating"))
+    songs = loaded["title_songs"].join(loaded["songs"].select("song_id", "song_title"), "song_id")
+    profile = titles.select("title_id", "title_type", "primary_title", "start_year")
+    for part in (ratings_by_title, listed(loaded["title_tags"], "tag", "tags"), loaded["title_financials"], listed(songs, "song_title", "songs")):
+        profile = profile.join(part, "title_id", "left")
+    none = F.array().cast("array<string>")
+    return profile.select(
+        "title_id", "title_type", "primary_title", "start_year", "movielens_rating", F.coalesce("tags", none).alias("tags"),
+        "budget", "box_office", F.coalesce("songs", none).alias("songs"))
+
 
+def catalog_title_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole enriched catalog, one row per title, after running the loads."""
+    return title_profiles(run_loads(spark, base_dir), read_table(spark, base_dir, "title_basics"))
 
-def enrich_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def enrich_catalog(spark: SparkSession, base_dir: str, report_root: str | None = None) -> DataFrame:
     """Run the loads, their checks and the five catalog reports; one row per output.
 
-    The loads write their tables first.  The checks and reports then read
-    those tables; each output becomes a one-row count and the counts are
-    unioned, so the summary is one lazy plan whose branches Spark schedules
-    side by side in a single job instead of one job per output.
+    Checks and reports are written as Parquet tables into the new folder
+    ``report_root``.  Returns ``step``, ``kind`` (load, check or report), ``n_rows`` and the
+    ``path`` of each check and report; the counts are one lazy union of one-row
+    tables over what was written.
     """
     titles = read_table(spark, base_dir, "title_basics")
+    root = report_root or run_dir(spark, "catalog_reports")
     loaded = run_loads(spark, base_dir)
-    outputs: list[tuple[str, str, DataFrame]] = [(name, "load", df) for name, df in loaded.items()]
-    outputs.append(("catalog_foreign_key_violations", "check", catalog_key_violations(loaded, titles)))
-    outputs.append(("feed_reference_violations", "check",
-                    reference_violations({n: read_table(spark, base_dir, n) for n in RAW})))
-    outputs += [
+    written: list[tuple[str, str, DataFrame]] = [
+        ("catalog_load_counts", "check", load_counts(loaded)),
+        ("catalog_foreign_key_violations", "check", catalog_key_violations(loaded, titles)),
+        ("feed_reference_violations", "check", reference_violations({n: read_table(spark, base_dir, n) for n in RAW})),
         ("rating_histogram", "report", ratings.histogram_for_year(loaded["title_ratings"], titles, 2010)),
         ("certificate_tag_stats", "report",
          tags.certificate_stats(loaded["title_tags"], titles, read_table(spark, base_dir, "title_ratings"))),
@@ -147,13 +167,16 @@ def enrich_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
             loaded["person_basics"], loaded["singer_songs"], loaded["title_songs"], titles)),
         ("most_used_songs", "report", soundtracks.song_film_counts(loaded["songs"], loaded["title_songs"], titles)),
     ]
-    counts = [
+    outputs: list[tuple[str, str, DataFrame, str | None]] = [(name, "load", df, None) for name, df in loaded.items()]
+    for step, kind, df in written:
+        path = f"{root}/{step}"
+        df.write.parquet(path)
+        outputs.append((step, kind, spark.read.schema(df.schema).parquet(path), path))
+    return _union([
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(step).alias("step"), F.lit(kind).alias("kind"), "n_rows"
-        )
-        for step, kind, df in outputs
-    ]
-    return _union(counts)
+            F.lit(step).alias("step"), F.lit(kind).alias("kind"), "n_rows", F.lit(path).cast("string").alias("path"))
+        for step, kind, df, path in outputs
+    ])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -210,3 +233,15 @@ union all select 'title_tags', count(*), null from ({tags.LOAD_MOVIE_TAGS_SQL})
 union all select 'title_financials', count(*), null from ({financials.LOAD_BOX_OFFICE_FINANCIALS_SQL})
 union all select table_name, n_rows, null from ({soundtracks.LOAD_SOUNDTRACKS_SQL})
 """
+
+CATALOG_TITLE_PROFILES_SQL = f"""
+with r as (select rtrim(title_id, ' ') as title_id, max(movielens_rating) as movielens_rating
+           from ({ratings.LOAD_MOVIELENS_RATINGS_SQL}) group by 1),
+t as (select title_id, list(tag order by tag) as tags from ({tags.LOAD_MOVIE_TAGS_SQL}) group by title_id),
+s as (select title_id, list(song_title order by song_title) as songs
+      from ({soundtracks.LOAD_TITLE_SONGS_SQL}) join ({soundtracks.LOAD_SONGS_SQL}) using (song_id) group by title_id)
+select b.title_id, title_type, primary_title, start_year, movielens_rating, coalesce(tags, []) as tags, budget, box_office,
+       coalesce(songs, []) as songs
+from title_basics b left join r using (title_id) left join t using (title_id)
+left join ({financials.LOAD_BOX_OFFICE_FINANCIALS_SQL}) f using (title_id) left join s using (title_id)
+"""

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from reelhouse.functions.text import strip_space
 from reelhouse.operators.polynomials import (
     chebyshev_to_monomial,
     chebyshev_value,
@@ -22,8 +24,9 @@ from reelhouse.operators.polynomials import (
     fit_polynomials,
     series_axis,
 )
-from reelhouse.session import materialize
+from reelhouse.session import materialize, run_dir
 from reelhouse.sources.feeds import drop_sentinel, export_columns_tsv, scan_sensor_csv
+from reelhouse.sources.tables import read_table
 
 TERMS = (5, 10, 15, 20)
 MISSING = -200.0
@@ -69,6 +72,53 @@ def fit_sensor_file(spark: SparkSession, path: str, export_dir: str, terms: Sequ
     return fit_readings(scan_sensor_csv(spark, path, reading=reading), terms, export_dir)
 
 
+# A field may hold semicolons inside double quotes.
+_FIELD = '[^;"]*+(?:"[^"]*+"[^;"]*+)*+'
+_NUMBER = "-?[0-9]+([,.][0-9]+)?"
+
+
+def parse_sensor_lines(lines: DataFrame, reading: int = 14) -> tuple[DataFrame, DataFrame]:
+    """Readings (``series_id, seq, y``) of raw file lines, and the rejected lines with a reason.
+
+    ``lines`` holds ``line_id``, ``file_id`` and ``line``; a file's first line is its header.
+    The reading is field ``reading``, counted from 0, with a decimal comma or point.
+    """
+    headers = lines.groupBy("file_id").agg(F.min("line_id").alias("line_id"))
+    field = F.regexp_extract("line", f"^(?:{_FIELD};){{{reading}}}({_FIELD})(?:;|$)", 1)
+    text = strip_space(F.replace(field, F.lit('"'), F.lit("")))
+    cut_off = ~F.col("line").rlike(f"^(?:{_FIELD};){{{reading}}}")
+    checked = lines.join(headers, ["file_id", "line_id"], "left_anti").select(
+        "file_id", "line_id", "line", text.alias("text"),
+        F.when(F.col("line").isNull() | cut_off, "no_reading_field").when(~text.rlike(f"^{_NUMBER}$"), "not_a_number").alias("reason"))
+    readings = checked.where("reason is null").select(
+        F.col("file_id").alias("series_id"), F.col("line_id").alias("seq"), F.translate("text", ",", ".").cast("double").alias("y"))
+    return readings, checked.where("reason is not null").select("file_id", "line_id", "line", "reason")
+
+
+def compare_fits(readings: DataFrame, terms: Sequence[int] = TERMS) -> DataFrame:
+    """How far each series' readings lie from its best polynomial of each size.
+
+    Returns ``file_id, terms, n_readings, residual_sum, residual_sd`` for every
+    setting with fewer terms than readings.  A sum that is only rounding error
+    counts as 0, and a larger polynomial is never reported as worse.
+    """
+    fitted, _ = fit_readings(readings, terms)
+    sums = fitted.groupBy("series_id", "terms").agg(
+        F.count("*").alias("n_readings"), F.sum((F.col("y") - F.col("fitted")) ** 2).alias("left"), F.sum(F.col("y") ** 2).alias("size"))
+    smaller = Window.partitionBy("series_id").orderBy("terms")  # one row per setting
+    least = F.min(F.when(F.col("left") < 1e-12 * F.col("size"), 0.0).otherwise(F.col("left"))).over(smaller)
+    return sums.where("n_readings > terms").select(
+        F.col("series_id").alias("file_id"), "terms", "n_readings", least.alias("residual_sum"),
+        F.sqrt(least / (F.col("n_readings") - F.col("terms"))).alias("residual_sd"))
+
+
+def compare_sensor_fits(spark: SparkSession, base_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Fit quality per raw sensor file and polynomial size; rejected lines go to the new folder ``rejects_dir``."""
+    readings, rejects = parse_sensor_lines(read_table(spark, base_dir, "sensor_lines"))
+    rejects.write.parquet(rejects_dir or run_dir(spark, "sensor_rejects"))
+    return compare_fits(readings)
+
+
 def curves(fits: DataFrame, points: int = 101) -> DataFrame:
     """Fitted polynomials evaluated on ``points`` evenly spaced x in [0, 1]."""
     return evaluate_on_grid(fits.where(F.col("status") == "ok"), points).select(

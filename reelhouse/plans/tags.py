@@ -15,20 +15,23 @@ and the catalog.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
 from reelhouse.operators.keys import insert_new_keys, row_count
-from reelhouse.session import run_dir
-from reelhouse.sources.snapshots import read_latest, write_next
+from reelhouse.session import materialize, run_dir
+from reelhouse.sources.snapshots import read_all, read_latest, write_next, write_version
 from reelhouse.sources.tables import read_table
 
 TAG_MAX_CHARS = 300
 CERTIFICATES = ["G", "PG", "PG-13", "R"]
 
 TITLE_TAGS = T.StructType([T.StructField("title_id", T.StringType()), T.StructField("tag", T.StringType())])
+TAG_DELIVERIES = T.StructType([*TITLE_TAGS.fields, T.StructField("delivery", T.IntegerType())])
 
 
 def distinct_tags(tags: DataFrame) -> DataFrame:
@@ -115,6 +118,36 @@ def load_movie_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TITLE_TAGS).parquet(load_tags_snapshot(spark, base_dir, side_root=run_dir(spark, "tag_load")))
 
 
+def load_deliveries(tags: DataFrame, links: DataFrame, titles: DataFrame, root: str) -> DataFrame:
+    """Load the feed into the table at ``root``, one delivery (a calendar year in UTC) after another.
+
+    Each delivery's new pairs become a version of their own, numbered by the
+    year, so stored rows are never rewritten and a delivery that is loaded
+    again, or resumed after a stop, adds no row twice.  Beside ``root``, refused
+    pairs (``_rejects``) and the table's row count after each delivery
+    (``_counts``) are kept the same way.  Returns the whole table.
+    """
+    spark = tags.sparkSession
+    year = F.year(F.to_utc_timestamp("tagged_at", F.current_timezone()))
+    years = [row[0] for row in tags.where("tagged_at is not null").select(year).distinct().collect()]  # one number a delivery
+    for y in sorted(years):
+        since, until = (F.lit(dt.datetime(n, 1, 1, tzinfo=dt.timezone.utc)) for n in (y, y + 1))
+        delivered = tags.where((F.col("tagged_at") >= since) & (F.col("tagged_at") < until))
+        checked = materialize(classify_tag_pairs(delivered, links, titles), "tag_delivery")
+        accepted = checked.where("reason is null").select("title_id", "tag").distinct()
+        stored = read_all(spark, root, TAG_DELIVERIES)
+        fresh = accepted.join(stored, ["title_id", "tag"], "left_anti").withColumn("delivery", F.lit(y))
+        write_version(fresh, root, y)
+        write_version(checked.where("reason is not null").select("movie_id", "tag", "reason"), f"{root}_rejects", y)
+        write_version(row_count(read_all(spark, root, TAG_DELIVERIES), "title_tags"), f"{root}_counts", y)
+    return read_all(spark, root, TAG_DELIVERIES)
+
+
+def load_tag_deliveries(spark: SparkSession, base_dir: str, target_root: str | None = None) -> DataFrame:
+    """``title_tags`` with the delivery that first brought each row, after loading all deliveries in turn."""
+    return load_deliveries(*_tag_inputs(spark, base_dir), target_root or run_dir(spark, "tag_deliveries"))
+
+
 def distinct_movie_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct film and tag pairs of the tag feed, linked or not."""
     return distinct_tags(read_table(spark, base_dir, "movie_tags"))
@@ -162,6 +195,11 @@ TAG_REJECTS_SQL = f"select movie_id, tag, reason from ({_CLASSIFIED_SQL}) where
 
 LOAD_MOVIE_TAGS_SQL = f"select distinct title_id, tag from ({_CLASSIFIED_SQL}) where reason is null"
 
+LOAD_TAG_DELIVERIES_SQL = f"""
+select title_id, tag, cast(min(extract(year from tagged_at at time zone 'UTC')) as integer) as delivery
+from movie_tags join ({_CLASSIFIED_SQL}) using (movie_id, tag) where reason is null group by title_id, tag
+"""
+
 CERTIFICATE_TAG_STATS_SQL = f"""
 with tt as ({LOAD_MOVIE_TAGS_SQL}),
 c as (select title_id, {_UPPER.format('tag')} as certificate from tt)

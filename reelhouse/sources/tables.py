@@ -60,6 +60,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("lat", D), ("long", D), ("sqft_living15", I), ("sqft_lot15", I),
         ("priceClass", S),
     ),
+    # Item documents with their reviews, shoppers' searches and raw sensor files.
+    "item_documents": _schema(
+        ("item_id", L),
+        ("reviews", T.ArrayType(_schema(
+            ("id", L), ("fit", I),
+            ("bioInfo", _schema(("name", S), ("bioArray", T.ArrayType(T.ArrayType(S))))),
+            ("reviewInfo", _schema(("date", S), ("liked", B), ("reviewArray", T.ArrayType(T.ArrayType(S))))),
+        ))),
+    ),
+    "review_searches": _schema(("search_id", L), ("item_id", L), ("size", S), ("height", S), ("bra_size", S)),
+    "sensor_lines": _schema(("line_id", L), ("file_id", L), ("line", S)),
     # Generic event and vector tables, used to derive stand-in inputs.
     "events": _schema(
         ("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L),

@@ -102,10 +102,14 @@ def test_fk_violations_ignore_nulls(spark):
     assert got == [("c.k", "b", 2)]
 
 
-def test_enrich_catalog_counts_every_output(spark, sf001):
+def test_enrich_catalog_delivers_every_report(spark, sf001):
     summary = CK.enrich_catalog(spark, sf001)
-    assert [(f.name, f.dataType) for f in summary.schema] == [(f.name, f.dataType) for f in CK.REPORT_SCHEMA]
-    out = {r.step: (r.kind, r.n_rows) for r in summary.collect()}
+    assert summary.columns == ["step", "kind", "n_rows", "path"]
+    rows = summary.collect()
+    out = {r.step: (r.kind, r.n_rows) for r in rows}
+    for r in rows:
+        assert (r.path is None) == (r.kind == "load")
+        assert r.path is None or spark.read.parquet(r.path).count() == r.n_rows
     loads = ["title_ratings", "title_tags", "title_financials", "songs", "singer_songs", "person_basics",
              "title_songs"]
     reports = ["rating_histogram", "certificate_tag_stats", "box_office_by_year", "productive_singers",
