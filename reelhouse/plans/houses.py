@@ -36,7 +36,7 @@ from reelhouse.operators.classifiers import (
     svm_decision,
     with_mean_label,
 )
-from reelhouse.operators.neural import NetSpec, WideDeepModel, fit_wide_deep, score_rounds
+from reelhouse.operators.neural import NetSpec, WideDeepModel, fit_wide_deep
 from reelhouse.operators.regression import (
     coefficient_table,
     complete_rows,
@@ -274,19 +274,23 @@ def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wi
     """The whole training job; returns (metrics per round, model directory, model).
 
     ``houses`` (for example from ``read_house_file``) replaces the houses
-    table of ``base_dir``.  Unknown model types are refused.  Every round's
-    weights are kept, and the test rows are scored under all of them in one
-    pass at the end, so the per-round evaluation costs one job instead of one
-    per round.
+    table of ``base_dir``.  Unknown model types are refused.  After every round
+    all test rows are scored and the scores are written below the shared
+    folder, so a job that is stopped leaves those of its finished rounds.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_TYPES)}")
     source = houses if houses is not None else read_table(spark, base_dir, "houses")
     train, test = train_test_rows(source, seed)
-    model = fit_wide_deep(train, MODEL_TYPES[model_type], epochs // every, every, batch, seed=seed, id_col="house_id")
+    rows, scores = materialize(test.select("label", "features"), "test_rows"), run_dir(spark, "round_scores")
+
+    def evaluate(number: int, model: WideDeepModel) -> None:
+        model.score(rows).write.parquet(f"{scores}/round={number}")
+
+    model = fit_wide_deep(train, MODEL_TYPES[model_type], epochs // every, every, batch, seed=seed, id_col="house_id", after_round=evaluate)
     path = model_dir or run_dir(spark, "price_classifier")
     model.save(spark, path, overwrite=overwrite)
-    scored = score_rounds(test.select("label", "features"), model, model.history)
+    scored = spark.read.schema("label double, probability double, logit double, round int").parquet(scores)
     metrics = binary_metrics(scored, group="round", logit="logit").select(
         (F.col("round") * every).cast("int").alias("epoch"), "metric", "value"
     )
