@@ -128,8 +128,10 @@ def loaded_title_tags(spark: SparkSession, out_dir: str, existing: DataFrame | N
 # ---------------------------------------------------------------- box office
 
 UNMATCHED = T.StructType([
-    T.StructField("match_rule", T.StringType()), T.StructField("n_entries", T.LongType()),
-    T.StructField("n_feed_rows", T.LongType()),
+    T.StructField("release_year", T.IntegerType()), T.StructField("title", T.StringType()),
+    T.StructField("genre", T.StringType()), T.StructField("budget", T.LongType()),
+    T.StructField("box_office", T.LongType()), T.StructField("match_rule", T.StringType()),
+    T.StructField("title_id", T.StringType()), T.StructField("n_feed_rows", T.LongType()),
 ])
 
 
@@ -140,7 +142,7 @@ def stream_box_office(spark: SparkSession, feed_dir: str, titles: DataFrame, out
     Each batch is cleaned and matched against the catalog; its best entry per
     title is merged with the previous state (largest box office, then budget,
     wins), and the merged state is written as version ``batch_id + 1``.
-    Unmatched entries of each batch are reported by rule.
+    Each batch's unmatched entries are kept for ``unmatched_report``.
     """
     feed = _feed(spark, "box_office_feed", feed_dir, files_per_trigger)
     state_root = f"{out_dir}/title_financials_state"
@@ -153,7 +155,8 @@ def stream_box_office(spark: SparkSession, feed_dir: str, titles: DataFrame, out
         )
         state = combined.select("title_id", F.col("b.budget").alias("budget"), F.col("b.box_office").alias("box_office"))
         write_version(state, state_root, batch_id + 1)
-        write_version(financials.unmatched_by_rule(matches), f"{out_dir}/unmatched", batch_id + 1)
+        unmatched = matches.where(F.col("title_id").isNull()).select(*UNMATCHED.fieldNames())
+        write_version(unmatched, f"{out_dir}/unmatched_entries", batch_id + 1)
         matches.unpersist()
 
     queries = [_start(feed.writeStream.foreachBatch(merge), out_dir, "box_office", available_now, interval)]
@@ -168,6 +171,7 @@ def current_financials(spark: SparkSession, out_dir: str, existing: DataFrame |
 
 
 def unmatched_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Unmatched entries and feed rows per rule over all streamed batches."""
-    rows = read_all(spark, f"{out_dir}/unmatched", UNMATCHED)
-    return rows.groupBy("match_rule").agg(F.sum("n_entries").alias("n_entries"), F.sum("n_feed_rows").alias("n_feed_rows"))
+    """Unmatched entries and feed rows per rule; an entry that several batches repeat counts once."""
+    rows = read_all(spark, f"{out_dir}/unmatched_entries", UNMATCHED)
+    entries = rows.groupBy(*[c for c in UNMATCHED.fieldNames() if c != "n_feed_rows"]).agg(F.sum("n_feed_rows").alias("n_feed_rows"))
+    return financials.unmatched_by_rule(entries)

@@ -61,12 +61,13 @@ def test_tags_stream_emits_each_pair_once(spark, tmp_path):
 def test_box_office_stream_keeps_largest_entry(spark, tmp_path, sf01):
     feed_rows = financials.read_table(spark, sf01, "box_office_feed").collect()
     chunks = [feed_rows[i::3] for i in range(3)]
+    chunks[2] += chunks[0]  # rows delivered again in a later file
     titles = financials.read_table(spark, sf01, "title_basics")
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     _write_files(spark, chunks, SCHEMAS["box_office_feed"], feed)
     loads.stream_box_office(spark, feed, titles, out)
-    whole = spark.createDataFrame(feed_rows, SCHEMAS["box_office_feed"])
+    whole = spark.createDataFrame(sum(chunks, []), SCHEMAS["box_office_feed"])
     want = financials.new_title_financials(whole, titles, spark.createDataFrame([], financials.TITLE_FINANCIALS))
     assert _sorted(loads.current_financials(spark, out)) == _sorted(want)
-    report = {r.match_rule: r.n_feed_rows for r in loads.unmatched_report(spark, out).collect()}
-    assert sum(report.values()) > 0
+    report = _sorted(loads.unmatched_report(spark, out))
+    assert report and report == _sorted(financials.unmatched_by_rule(financials.match_feed(whole, titles)))
