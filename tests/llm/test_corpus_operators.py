@@ -208,6 +208,23 @@ def test_most_long_lines_with_one_other_word_are_found(spark):
     assert dropped <= set(range(60, 120)) and len(dropped) >= 42
 
 
+@pytest.mark.parametrize("words, others", [(5, 1), (10, 2), (20, 4), (60, 12)])
+def test_nearly_all_lines_at_the_promised_similarity_are_found(spark, words, others):
+    r, lines, changed = random.Random(words), [], []
+    for i in range(2000):
+        line = prose(i, words)
+        copy = line.split()
+        for at in r.sample(range(words), others):
+            copy[at] = prose(10_000 + i + at, 1)
+        if line_dedup.edits_within(line, " ".join(copy), int(0.2 * max(len(line), len(" ".join(copy))))):
+            lines.append(line)
+            changed.append(" ".join(copy))
+    lines, changed = lines[:300], changed[:300]
+    rows = line_dedup.deduplicate_lines(documents(spark, lines + changed)).collect()
+    dropped = {r.doc_id for r in rows if r.n_dropped}
+    assert dropped <= set(range(len(lines), 2 * len(lines))) and len(dropped) >= 0.9 * len(lines)
+
+
 def test_transcripts_get_their_turns_back(spark):
     # Invented chat turns.
     texts = ["User: How far is it?\nAssistant: Two miles.\nFollow the river.\nUser: Thanks",
