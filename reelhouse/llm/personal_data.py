@@ -5,8 +5,11 @@ Removing those is not enough if other words of a document point to the same
 person.  How much a word discloses is measured on the whole corpus: the
 pointwise mutual information of word and address, as a share of the
 information in the address itself.  1 means that the word occurs nowhere
-without it.  In documents that hold an address, words above the threshold
-are marked too.
+without it.  Most addresses occur in a single text, which proves nothing about
+the words around them.  So the same is measured for what addresses share (mail
+domain, network, card issuer, telephone exchange), and a name that is part of
+a mail address needs no repetition.  In documents that hold an address, words
+above the threshold are marked too.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from reelhouse.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9     # share of an entity's information that a word may not reach
-LEAST_TEXTS = 3      # different texts in which word and entity must meet
+LEAST_TEXTS = 3      # different texts in which word and entity must meet, unless the word is a name in the entity
+LEAST_NAME = 3       # letters
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = regex.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -36,8 +40,9 @@ IP = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = regex.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = regex.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+NAME = regex.compile(r"[a-z]+")
 
-FOUND = "doc_id long, text string, text_id long, spans array<struct<kind:string,start:long,end:long>>, entities array<long>"
+FOUND = "doc_id long, text string, text_id long, spans array<struct<kind:string,start:long,end:long>>, entities array<long>, names array<struct<entity:long,term:long>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -75,20 +80,39 @@ def _entity(kind: str, value: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{plain}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _shared(kind: str, value: str) -> int:
+    """A number for what a span has in common with others of the same owner or place."""
+    if kind == "email":
+        return _entity("email", value[value.index("@"):])
+    if kind == "ip":
+        return _entity("ip", value[:value.rindex(".") + 1])
+    digits = "".join(c for c in value if c.isdigit())
+    return _entity(f"{kind} group", digits[:6] if kind == "card" else digits[:-4])
+
+
+def _names(value: str) -> list[int]:
+    """The names in a mail address before its @, hashed as words."""
+    names = {n for n in NAME.findall(value[:value.index("@")].lower()) if len(n) >= LEAST_NAME}
+    return word_hashes(" ".join(sorted(names)).encode()).view(np.int64).tolist()
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of every document; the text stays only where there are any."""
     for batch in batches:
-        texts, spans, entities = [], [], []
+        texts, spans, entities, names = [], [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             found = find_spans(text)
             texts.append(text if found else None)
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-            entities.append(sorted({_entity(k, text[s:e]) for k, s, e in found}))
+            entities.append(sorted({number(k, text[s:e]) for k, s, e in found for number in (_entity, _shared)}))
+            pairs = {(_entity(k, text[s:e]), term) for k, s, e in found if k == "email" for term in _names(text[s:e])}
+            names.append([{"entity": entity, "term": term} for entity, term in sorted(pairs)])
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("text_id"), pa.array(spans, kind), pa.array(entities, pa.list_(pa.int64()))],
-            ["doc_id", "text", "text_id", "spans", "entities"])
+            [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("text_id"), pa.array(spans, kind), pa.array(entities, pa.list_(pa.int64())),
+             pa.array(names, pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())])))],
+            ["doc_id", "text", "text_id", "spans", "entities", "names"])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,21 +141,22 @@ def _count_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _disclosing(found: DataFrame, documents: DataFrame, total: int, limit: float) -> DataFrame:
     """Words that give an entity away: rows (entity, term)."""
-    holders = found.where("size(entities) > 0").select("text_id", "text", "entities").groupBy("text_id").agg(
-        F.any_value("text").alias("text"), F.any_value("entities").alias("entities"), F.count("*").alias("docs"))
+    holders = found.where("size(entities) > 0").select("text_id", "text", "entities", "names").groupBy("text_id").agg(
+        F.any_value("text").alias("text"), F.any_value("entities").alias("entities"), F.any_value("names").alias("names"), F.count("*").alias("docs"))
     pairs = holders.select("text_id", "docs", F.explode("entities").alias("entity"))
-    repeated = materialize(pairs.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("docs").alias("entity_docs")).where(
-        F.col("texts") >= LEAST_TEXTS).select("entity", "entity_docs"), "entities")
-    links = pairs.join(repeated.select("entity"), "entity")
+    entities = materialize(pairs.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("docs").alias("entity_docs")), "entities")
+    links = pairs.join(entities.where(F.col("texts") >= LEAST_TEXTS).select("entity"), "entity")
     terms = holders.join(links.select("text_id").distinct(), "text_id").select(
         F.col("text_id").alias("row"), plain_words(F.col("text")).alias("words")).mapInArrow(_words, "row long, terms array<long>")
-    joint = materialize(links.join(terms, links["text_id"] == terms["row"]).select("entity", "docs", F.explode("terms").alias("term")).groupBy(
-        "entity", "term").agg(F.count("*").alias("texts"), F.sum("docs").alias("both")).where(F.col("texts") >= LEAST_TEXTS), "joint")
+    named = holders.select("docs", F.explode("names").alias("name")).groupBy("name.entity", "name.term").agg(F.sum("docs").alias("both"))
+    repeated = links.join(terms, links["text_id"] == terms["row"]).select("entity", "docs", F.explode("terms").alias("term")).groupBy(
+        "entity", "term").agg(F.count("*").alias("texts"), F.sum("docs").alias("both")).where(F.col("texts") >= LEAST_TEXTS)
+    joint = materialize(repeated.select("entity", "term", "both").union(named.select("entity", "term", "both")).distinct(), "joint")
     counts = _count_words(documents, joint.select("term").distinct())
     information = -F.log(F.col("entity_docs") / F.lit(float(total)))
     shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("entity_docs") * F.col("term_docs")))
-    return joint.join(repeated, "entity").join(counts, "term").where(shared >= limit * information).where(
-        information > 0).select("entity", "term")
+    return joint.join(entities, "entity").join(counts, "term").where(shared >= limit * information).where(
+        information > 0).select("entity", "term").distinct()
 
 
 def _add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

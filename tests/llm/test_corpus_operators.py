@@ -101,6 +101,16 @@ def test_words_that_give_an_address_away_are_marked(spark):
     assert not any(rows[i].added for i in range(5, 65))
 
 
+def test_words_that_give_a_rare_address_away_are_marked(spark):
+    # Invented addresses of one text each: three share an employer, one names its owner.
+    texts = [f"{prose(i, 9)} Quibberco hires via u{i}@quibber.example.com {prose(i + 50, 5)}" for i in range(3)]
+    texts += [f"{prose(7, 9)} Zorbmann writes from tilda.zorbmann@mail.example.org {prose(8, 5)}"]
+    texts += [f"{prose(i, 12)} writes from hires via" for i in range(100, 160)]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    marked = [[texts[i][s.start:s.end] for s in rows[i].added] for i in range(len(texts))]
+    assert marked == [["Quibberco"]] * 3 + [["Zorbmann"]] + [[]] * 60
+
+
 def test_mix_gives_every_source_its_budget(spark):
     texts = [prose(i, 1 + i % 7) for i in range(60)]
     sources = [("a", "b", None)[min(2, i % 5)] for i in range(60)]
