@@ -9,6 +9,9 @@ title (see ``reelhouse.operators.linkage``).  Matched entries load into
 box office, then the largest budget wins, and rows already in the target win
 over new ones, so a rerun adds nothing.  Unmatched entries are reported by
 rule.
+
+``load_feed_files`` keeps a ledger of the feed files it has loaded, so each run
+reads only those that arrived since.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from reelhouse.functions.text import canonical_genre, clean_money, normalize_tit
 from reelhouse.operators.keys import insert_new_keys
 from reelhouse.operators.linkage import ENTRY_KEYS, match_titles
 from reelhouse.session import materialize, run_dir
-from reelhouse.sources.feeds import scan_tsv_glob
-from reelhouse.sources.snapshots import read_latest, write_next
+from reelhouse.sources.feeds import FILE_KEY, list_files, scan_tsv_glob
+from reelhouse.sources.snapshots import committed_path, committed_versions, read_all, read_latest, write_next, write_version
 from reelhouse.sources.tables import SCHEMAS, read_table
 
 TITLE_FINANCIALS = T.StructType(
@@ -95,13 +98,54 @@ def yearly_box_office(financials: DataFrame, titles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- feed files
 
 
+LEDGER = "file string, modified timestamp"
+MATCHES = "release_year int, title string, genre string, budget long, box_office long, n_feed_rows long, n_candidates long, match_rule string, title_id string"
+
+
 def scan_feed_files(spark: SparkSession, path_glob: str) -> DataFrame:
     """Every tab-separated feed file matching ``path_glob`` as one text table.
 
     Quotes carry no meaning in the feed; every field is read as text with the
-    declared five-column schema.
+    declared five-column schema, a blank field as empty text.  Adds ``file`` and
+    ``modified``, the file that a row came from.
+    """
+    feed = scan_tsv_glob(spark, path_glob, SCHEMAS["box_office_feed"])
+    return feed.selectExpr(*[f"coalesce({c}, '') AS {c}" for c in SCHEMAS["box_office_feed"].fieldNames()], *FILE_KEY)
+
+
+def load_feed_files(spark: SparkSession, path_glob: str, titles: DataFrame, state_root: str, target_root: str) -> str:
+    """Load the feed files that arrived since the last run; return the path of the target's latest version.
+
+    Below ``state_root`` the job keeps ``files``, the files of each batch,
+    ``matches``, their matched entries, and ``before``, what the target held
+    before the first batch.  A batch's files are noted before they are read, so
+    a run that stopped half-way is finished by the next one with the same
+    files.  The target is what one load of all files would give; without new
+    files nothing is written.
     """
-    return scan_tsv_glob(spark, path_glob, SCHEMAS["box_office_feed"])
+    files, matches, before = (f"{state_root.rstrip('/')}/{name}" for name in ("files", "matches", "before"))
+    arrived = list_files(spark, path_glob).join(read_all(spark, files, LEDGER), ["file", "modified"], "left_anti")
+    if arrived.take(1):
+        write_next(arrived, files)
+    if not committed_versions(spark, before):
+        held = committed_versions(spark, target_root) or [0]
+        write_version(read_latest(spark, target_root, TITLE_FINANCIALS), before, held[-1] + 1)
+    for batch in committed_versions(spark, files):
+        if committed_path(spark, matches, batch) is None:
+            names = [row.file for row in spark.read.schema(LEDGER).parquet(committed_path(spark, files, batch)).collect()]
+            feed = scan_feed_files(spark, path_glob).where(F.col("file").isin(names))  # other files are not opened
+            write_version(match_feed(feed, titles), matches, batch)
+    # Batch n gives the n-th version after those that the target had at first.
+    version = committed_versions(spark, before)[0] - 1 + committed_versions(spark, matches)[-1]
+    best = best_entry_per_title(read_all(spark, matches, MATCHES))
+    return write_version(insert_new_keys(read_latest(spark, before, TITLE_FINANCIALS), best, "title_id"), target_root, version)
+
+
+def unmatched_in_files(spark: SparkSession, state_root: str) -> DataFrame:
+    """The report of unmatched entries over all files loaded so far; an entry of several batches counts once."""
+    rows = read_all(spark, f"{state_root.rstrip('/')}/matches", MATCHES).where("title_id is null")
+    return unmatched_by_rule(rows.groupBy(*ENTRY_KEYS, "title_id").agg(
+        F.max("match_rule").alias("match_rule"), F.sum("n_feed_rows").alias("n_feed_rows")))
 
 
 # ---------------------------------------------------------------- jobs

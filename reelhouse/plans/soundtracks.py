@@ -10,8 +10,11 @@
 * ``title_songs``: songs of the song source's films, mapped to catalog titles
   through the source's own film list.
 
-Every target keeps its existing rows, so a rerun adds nothing.  The two
-reports count joined rows per singer name and per song title.  They never
+The feeds arrive as headerless comma files whose fields may be quoted.  Lines
+that cannot be read and rows that break a limit go to the rejects, each with
+its reason.  Every target keeps its existing rows, so a rerun adds nothing.
+
+The two reports count joined rows per singer name and per song title.  They never
 build singer-by-film pairs: film uses are first counted per song, then
 summed through the credits, so a song used in a third of all films costs one
 row per credit, not one per credit and film.
@@ -19,15 +22,18 @@ row per credit, not one per credit and film.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.text import PLAIN_DECIMAL, strip_space, year_from_prefix
 from reelhouse.operators.keys import first_per_key, insert_new_keys, row_count
-from reelhouse.session import run_dir
+from reelhouse.session import materialize, run_dir
+from reelhouse.sources.feeds import scan_quoted_csv
 from reelhouse.sources.snapshots import read_latest, write_next
-from reelhouse.sources.tables import empty, read_table
+from reelhouse.sources.tables import SCHEMAS, empty, read_table
 
 SONG_ID_MAX = 10
 SONG_TITLE_MAX = 300
@@ -46,6 +52,7 @@ PERSON_BASICS = T.StructType([
 ])
 TITLE_SONGS = T.StructType([T.StructField("title_id", T.StringType()), T.StructField("song_id", T.StringType())])
 TARGETS = {"songs": SONGS, "singer_songs": SINGER_SONGS, "person_basics": PERSON_BASICS, "title_songs": TITLE_SONGS}
+FEEDS = ["song_persons", "song_credits", "songs", "film_songs", "soundtrack_films"]
 
 
 # ---------------------------------------------------------------- DataFrame level
@@ -129,26 +136,22 @@ def song_film_counts(songs: DataFrame, title_songs: DataFrame, titles: DataFrame
 # ---------------------------------------------------------------- jobs
 
 
-def _feeds(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    names = ["song_persons", "song_credits", "songs", "film_songs", "soundtrack_films", "title_basics"]
-    return {n: read_table(spark, base_dir, n) for n in names}
+def read_feed_files(spark: SparkSession, paths: dict[str, str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The sound rows of each quoted feed file, and the broken lines as rejects.
 
+    Each file is parsed once; the loads that share a feed read the parsed copy.
+    """
+    feeds, broken = {}, []
+    for name, path in paths.items():
+        parsed = materialize(scan_quoted_csv(spark, path, SCHEMAS[name]), f"{name}_lines")
+        feeds[name] = parsed.where("broken is null").drop("line", "broken")
+        broken.append(parsed.where("broken is not null").select(
+            F.lit(name).alias("source"), F.lit(None).cast("string").alias("record_id"), F.col("broken").alias("reason"), "line"))
+    return feeds, reduce(DataFrame.unionByName, broken)
 
-def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str, str] | None = None,
-                            existing: dict[str, DataFrame] | None = None,
-                            rejects_root: str | None = None) -> dict[str, str]:
-    """Run the four soundtrack loads in order; return the path of each written table.
-
-    Each target starts from ``existing`` if given, else from its latest
-    committed snapshot under ``roots`` (empty for a new target), so a rerun
-    adds nothing.
 
-    With ``rejects_root`` (a new folder) the refused song and singer rows are
-    written there.
-    """
-    f = _feeds(spark, base_dir)
-    if rejects_root:
-        rejected_rows(f["songs"], f["song_persons"], f["song_credits"]).write.parquet(rejects_root)
+def _write_tables(spark: SparkSession, f: dict[str, DataFrame], roots: dict[str, str] | None,
+                  existing: dict[str, DataFrame] | None = None) -> dict[str, str]:
     roots = roots or {name: run_dir(spark, name) for name in TARGETS}
     cur = {name: (existing or {}).get(name) for name in TARGETS}
     cur = {name: df if df is not None else read_latest(spark, roots[name], TARGETS[name]) for name, df in cur.items()}
@@ -161,6 +164,44 @@ def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str,
     return {name: write_next(df, roots[name]) for name, df in states.items()}
 
 
+def write_soundtrack_tables(spark: SparkSession, base_dir: str, roots: dict[str, str] | None = None,
+                            existing: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Run the four soundtrack loads in order on feeds held as tables; return the path of each written table.
+
+    Each target starts from ``existing`` if given, else from its latest
+    committed snapshot under ``roots`` (empty for a new target), so a rerun
+    adds nothing.
+    """
+    return _write_tables(spark, {n: read_table(spark, base_dir, n) for n in [*FEEDS, "title_basics"]}, roots, existing)
+
+
+def load_song_file(spark: SparkSession, path: str, target_root: str, rejects_root: str) -> str:
+    """Insert a quoted song file's new songs into the target; return the path of its new version.
+
+    What the file's songs were refused for is written as a version of ``rejects_root``.
+    """
+    feeds, broken = read_feed_files(spark, {"songs": path})
+    refused = rejected_songs(feeds["songs"]).withColumn("line", F.lit(None).cast("string"))
+    write_next(broken.unionByName(refused), rejects_root)
+    return write_next(new_songs(feeds["songs"], read_latest(spark, target_root, SONGS)), target_root)
+
+
+def load_soundtrack_files(spark: SparkSession, paths: dict[str, str], titles: DataFrame, roots: dict[str, str],
+                          rejects_root: str) -> DataFrame:
+    """The whole soundtrack job from the five quoted feed files; return each target's row count.
+
+    ``paths`` names the file (or folder) of each feed in ``FEEDS``, ``roots``
+    the folder of each target.  Broken lines and refused rows are written as a
+    version of ``rejects_root``: source, record_id, reason and, for a broken
+    line, the line itself.
+    """
+    feeds, broken = read_feed_files(spark, {name: paths[name] for name in FEEDS})
+    refused = rejected_rows(feeds["songs"], feeds["song_persons"], feeds["song_credits"])
+    write_next(broken.unionByName(refused.withColumn("line", F.lit(None).cast("string"))), rejects_root)
+    written = read_soundtrack_tables(spark, _write_tables(spark, feeds | {"title_basics": titles}, roots))
+    return reduce(DataFrame.unionByName, [row_count(df, name) for name, df in written.items()])
+
+
 def read_soundtrack_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.schema(TARGETS[name]).parquet(path) for name, path in paths.items()}
 
@@ -198,14 +239,7 @@ def load_title_songs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_soundtracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole soundtrack job on empty targets: row count of each written table."""
-    tables = read_soundtrack_tables(
-        spark, write_soundtrack_tables(spark, base_dir, rejects_root=run_dir(spark, "soundtrack_rejects"))
-    )
-    counts = [row_count(df, name) for name, df in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, [row_count(df, name) for name, df in _loaded(spark, base_dir).items()])
 
 
 def productive_singers(spark: SparkSession, base_dir: str, at_least: int = 100) -> DataFrame:
@@ -221,15 +255,19 @@ def most_used_songs(spark: SparkSession, base_dir: str, more_than: int = 3) -> D
     return song_film_counts(t["songs"], t["title_songs"], read_table(spark, base_dir, "title_basics"), more_than)
 
 
-def rejected_rows(songs: DataFrame, persons: DataFrame, credits: DataFrame) -> DataFrame:
-    """``(source, record_id, reason)`` for every song or credited singer row refused."""
-    s = classify_songs(songs).where(F.col("reason").isNotNull()).select(
+def rejected_songs(songs: DataFrame) -> DataFrame:
+    """``(source, record_id, reason)`` for every song row refused."""
+    return classify_songs(songs).where(F.col("reason").isNotNull()).select(
         F.lit("songs").alias("source"), F.col("song_id").alias("record_id"), "reason"
     )
+
+
+def rejected_rows(songs: DataFrame, persons: DataFrame, credits: DataFrame) -> DataFrame:
+    """``(source, record_id, reason)`` for every song or credited singer row refused."""
     p = classify_persons(persons, credits).where(F.col("reason").isNotNull()).select(
         F.lit("song_persons").alias("source"), F.col("person_id").alias("record_id"), "reason"
     )
-    return s.unionByName(p)
+    return rejected_songs(songs).unionByName(p)
 
 
 def soundtrack_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

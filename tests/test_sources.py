@@ -15,10 +15,12 @@ def test_positional_csv_cuts_at_commas(spark, tmp_path):
 
 
 def test_quoted_csv_keeps_commas_inside_quotes(spark, tmp_path):
-    (tmp_path / "songs.csv").write_text('s1,"Rain, Again",\ns2,"Say ""hi""",215.4\n')
+    # Made-up lines, some of them deliberately broken.
+    (tmp_path / "songs.csv").write_text('s1,"Rain, Again",\ns2,"Say ""hi""",215.4\n\ns3,"",\ns4,"Open,1\ns5,Rain, Again,1\ns6\n')
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ("song_id", "song_title", "song_duration")])
     got = [tuple(r) for r in scan_quoted_csv(spark, str(tmp_path / "songs.csv"), schema).collect()]
-    assert got == [("s1", "Rain, Again", None), ("s2", 'Say "hi"', "215.4")]
+    assert [r[:3] for r in got[:3]] == [("s1", "Rain, Again", None), ("s2", 'Say "hi"', "215.4"), ("s3", "", None)]
+    assert [r[3:] for r in got[3:]] == [('s4,"Open,1', "unclosed_quote"), ("s5,Rain, Again,1", "wrong_field_count"), ("s6", "wrong_field_count")]
 
 
 def test_csv_defaults_fill_blanks(spark, tmp_path):
