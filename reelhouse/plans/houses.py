@@ -280,6 +280,8 @@ def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wi
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_TYPES)}")
+    if model_dir and not overwrite and model_saved(spark, model_dir):  # before the training, not after it
+        raise FileExistsError(f"a model is already saved at {model_dir}; pass overwrite=True to replace it")
     source = houses if houses is not None else read_table(spark, base_dir, "houses")
     train, test = train_test_rows(source, seed)
     rows, scores = materialize(test.select("label", "features"), "test_rows"), run_dir(spark, "round_scores")

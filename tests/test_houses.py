@@ -1,11 +1,13 @@
+import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.classifiers import binary_metrics, confusion_cells, seeded_split, spread_over_cores
-from reelhouse.operators.neural import NetSpec, gradient, init_params
+from reelhouse.operators.neural import NetSpec, fit_wide_deep, gradient, init_params, training_shards
 from reelhouse.operators.ordering import running_totals
 from reelhouse.operators.regression import influence_bands
 from reelhouse.plans import houses as H
@@ -91,6 +93,37 @@ def test_split_sizes_and_copies(spark):
     assert sum(r["count"] for r in res if r.split == "train") == 2500
 
 
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 0.5, 1.0])
+def test_split_equals_sorting(spark, fraction):
+    # Repeated ids with different rows, copies, nulls and not-a-number values, all made up.
+    r = np.random.default_rng(5)
+    rows = [(int(i), float(v) if v > 2 else None, s) for i, v, s in zip(r.integers(0, 9, 900), r.integers(0, 6, 900), r.choice(["a", "b"], 900))]
+    rows += [(3, float("nan"), None)] * 700 + [(None, 1.0, "a")] * 5
+    df = spark.createDataFrame(rows, "price_id long, price double, s string").select("price", "price_id", "s")
+    number = lambda v: (v is not None, v != v, v if v is not None and v == v else 0)
+
+    def order(row):
+        digest = hashlib.md5(f"42:{row.price_id}".encode()).hexdigest() if row.price_id is not None else ""
+        return digest, number(row.price_id), number(row.price), (row.s is not None, row.s or "")
+
+    cut, ordered = int(len(rows) * fraction), sorted(df.collect(), key=order)
+    want = Counter((repr(tuple(row)), "train" if i < cut else "test") for i, row in enumerate(ordered))
+    got = Counter((repr((row.price, row.price_id, row.s)), row.split) for row in seeded_split(df, "price_id", fraction=fraction).collect())
+    assert got == want
+
+
+def test_training_shards_do_not_depend_on_the_cluster(spark):
+    rows = [(float(i % 700), [float(i % 700), 1.0]) for i in range(3000)] + [(5.0, [5.0, 5.0])] * 2000
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    shards = lambda d: [[(r.label, r.copies) for r in part] for part in training_shards(d, 500).rdd.glom().collect()]
+    first = shards(df.repartition(3))
+    assert first == shards(df.repartition(11)) and len(first) == 10
+    sizes = [sum(copies for _, copies in part) for part in first]
+    assert sum(sizes) == 5000 and max(sizes) < 1500
+    fits = [fit_wide_deep(df.repartition(n), NetSpec(2, (3,)), 2, 1, shard_rows=500).params for n in (2, 4)]
+    assert np.allclose(*fits, rtol=1e-9)
+
+
 def test_running_totals_match_cumsum(spark):
     vals = [(i, (i * 7919) % 101) for i in range(3000)]
     df = spark.createDataFrame(vals, "k long, v long")
@@ -199,6 +232,8 @@ def test_training_job_saves_and_restores(spark, sf001):
     assert [(r.house_id, r.probability) for r in restored] == [(r.house_id, r.probability) for r in before]
     with pytest.raises(FileExistsError):
         model.save(spark, path)
+    with pytest.raises(FileExistsError):
+        H.run_price_training(spark, sf001, "wide_deep", epochs=10**9, model_dir=path)  # refused before any training
     with pytest.raises(ValueError):
         H.run_price_training(spark, sf001, "linear_svm")
     assert not math.isnan(rows[0].value)
