@@ -32,8 +32,9 @@ from reelhouse.functions.ratings import (
     store_one_place,
 )
 from reelhouse.operators.keys import add_nullable_column, update_by_key
-from reelhouse.session import run_dir
-from reelhouse.sources.snapshots import export_tsv, write_next
+from reelhouse.session import by_delivery, materialize, run_dir
+from reelhouse.sources.buckets import read_rows, replace_rows
+from reelhouse.sources.snapshots import export_tsv, read_all, write_next, write_version
 from reelhouse.sources.tables import read_table
 
 FEED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -169,6 +170,49 @@ def load_movielens_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TITLE_RATINGS_OUT).parquet(path)
 
 
+RATING_CHANGES = "title_id string, delivery int, old_rating decimal(3,1), new_rating decimal(3,1)"
+
+
+def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame, root: str) -> DataFrame:
+    """Load the ratings feed one delivery (a calendar year in UTC) after another; return the history of changes.
+
+    Below ``root`` are kept: ``title_ratings`` in buckets, of which a delivery
+    rewrites only those with changed titles; ``film_sums``, each delivery's
+    rating sums; ``changes``; and ``rejects``, with reasons.  All are numbered
+    by the year, so a delivery that is loaded again, or resumed after a stop,
+    counts no rating twice.  Only titles whose films got ratings are worked
+    out anew.  Copies of a rating share its time and so its delivery.
+    """
+    spark, store = feed.sparkSession, f"{root}/title_ratings"
+    start = title_ratings.select(rtrim_spaces("title_id").alias("title_id"), "average_rating", "num_votes")
+    replace_rows(materialize(add_nullable_column(start, "movielens_rating", "decimal(3,1)"), "title_ratings"), store, "title_id", 0)
+    films = links.where("imdb_id is not null").select("movie_id", "imdb_id")
+    delivered, years = by_delivery(
+        feed.where("rated_at is not null"), F.year(F.to_utc_timestamp("rated_at", F.current_timezone())), "rating_deliveries")
+    for year in years:
+        rows = delivered.where(F.col("delivery") == year).drop("delivery")
+        write_version(split_ratings(rows)[1], f"{root}/rejects", year)
+        added = spark.read.parquet(write_version(
+            mean_rating_per_movie(rows).select("movie_id", "n_ratings", "rating_sum"), f"{root}/film_sums", year))
+        # A title shows its first film's mean, so all films of a touched title take part.
+        touched = films.join(films.join(added, "movie_id", "left_semi").select("imdb_id").distinct(), "imdb_id", "left_semi")
+        sums = read_all(spark, f"{root}/film_sums", added.schema).join(touched, "movie_id", "left_semi").groupBy("movie_id").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").cast(RATING_DECIMAL).alias("rating_sum"))
+        news = materialize(rating_per_title(means_from_sums(sums), touched).withColumnRenamed("movielens_rating", "new_rating"), "new_ratings")
+        stored = read_rows(news, store, TITLE_RATINGS_OUT, "title_id", below=year)
+        changed = materialize(stored.join(news, "title_id").where(~F.col("movielens_rating").eqNullSafe(F.col("new_rating"))), "changed_ratings")
+        write_version(changed.select("title_id", F.lit(year).alias("delivery"), F.col("movielens_rating").alias("old_rating"),
+                                     "new_rating").distinct(), f"{root}/changes", year)
+        replace_rows(changed.withColumn("movielens_rating", F.col("new_rating")).drop("new_rating"), store, "title_id", year)
+    return read_all(spark, f"{root}/changes", RATING_CHANGES)
+
+
+def load_rating_deliveries(spark: SparkSession, base_dir: str, target_root: str | None = None) -> DataFrame:
+    """Each change of a title's imported rating, with the delivery that brought it."""
+    feed, links, titles = (read_table(spark, base_dir, name) for name in ("movie_ratings", "movie_links", "title_ratings"))
+    return load_deliveries(feed, links, titles, target_root or run_dir(spark, "rating_deliveries"))
+
+
 def rating_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows whose rating cannot be loaded, with the reason."""
     _, rejects = split_ratings(read_table(spark, base_dir, "movie_ratings"))
@@ -287,6 +331,35 @@ select rtrim(tr.title_id, ' ') as title_id, tr.average_rating, tr.num_votes,
 from title_ratings tr left join per_title p on rtrim(tr.title_id, ' ') = p.title_id
 """
 
+LOAD_RATING_DELIVERIES_SQL = f"""
+with r as ({_VALID_RATINGS_SQL}),
+v as (
+    select distinct user_id, movie_id, rating, rated_at,
+           cast(round(cast(t as decimal(38,18)) * 1000000) as hugeint) as micro
+    from r
+    where rating is not null and regexp_matches(t, '^-?[0-9]+(\\.[0-9]+)?$')
+      and cast(t as decimal(38,18)) between 0.5 and 5.0
+),
+s as (select movie_id, year(rated_at) as y, count(*) as n, sum(micro) as total from v group by all),
+d as (select distinct y as delivery from s),
+c as (select movie_id, delivery, sum(n) as n, sum(total) as total from s join d on y <= delivery group by all),
+cents as (select movie_id, delivery, (200 * total + n * 1000000) // (2 * n * 1000000) as c from c),
+m as (
+    select movie_id,
+           'tt' || case when length(cast(imdb_id as varchar)) >= 7 then cast(imdb_id as varchar)
+                        else lpad(cast(imdb_id as varchar), 7, '0') end as title_id
+    from movie_links where imdb_id is not null
+),
+per_title as (
+    select title_id, delivery, cast(cast((arg_min(c, cents.movie_id) + 5) // 10 as decimal(10,0)) * 0.1::decimal(2,1) as decimal(3,1)) as rating
+    from cents join m using (movie_id)
+    where title_id in (select rtrim(title_id, ' ') from title_ratings) group by title_id, delivery
+),
+steps as (select *, lag(rating) over (partition by title_id order by delivery) as old_rating from per_title)
+select title_id, cast(delivery as integer) as delivery, old_rating, rating as new_rating
+from steps where rating is distinct from old_rating
+"""
+
 RATING_HISTOGRAM_2010_SQL = f"""
 with snap as ({LOAD_MOVIELENS_RATINGS_SQL})
 select movielens_rating, count(*) as n_titles

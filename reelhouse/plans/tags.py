@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.ids import format_title_id, rtrim_spaces
 from reelhouse.operators.keys import insert_new_keys, row_count
-from reelhouse.session import materialize, run_dir
+from reelhouse.session import by_delivery, materialize, run_dir
 from reelhouse.sources.snapshots import read_all, read_latest, write_next, write_version
 from reelhouse.sources.tables import read_table
 
@@ -129,10 +129,9 @@ def load_deliveries(tags: DataFrame, links: DataFrame, titles: DataFrame, root:
     """
     spark = tags.sparkSession
     year = F.year(F.to_utc_timestamp("tagged_at", F.current_timezone()))
-    years = [row[0] for row in tags.where("tagged_at is not null").select(year).distinct().collect()]  # one number a delivery
-    for y in sorted(years):
-        since, until = (F.lit(dt.datetime(n, 1, 1, tzinfo=dt.timezone.utc)) for n in (y, y + 1))
-        delivered = tags.where((F.col("tagged_at") >= since) & (F.col("tagged_at") < until))
+    feed, years = by_delivery(tags.where("tagged_at is not null"), year, "tag_deliveries")
+    for y in years:
+        delivered = feed.where(F.col("delivery") == y)
         checked = materialize(classify_tag_pairs(delivered, links, titles), "tag_delivery")
         accepted = checked.where("reason is null").select("title_id", "tag").distinct()
         stored = read_all(spark, root, TAG_DELIVERIES)

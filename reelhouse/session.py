@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -75,3 +76,14 @@ def materialize(df, name: str = "materialized"):
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def by_delivery(df, delivery, name: str = "deliveries"):
+    """Write ``df`` once, in a folder per value of the number ``delivery``; return it and the sorted values.
+
+    A load that takes a feed delivery by delivery then reads only the current one's files.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    stored = df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField("delivery", T.IntegerType())])).parquet(path)
+    return stored, sorted(row[0] for row in stored.select("delivery").distinct().collect())  # one number a delivery

@@ -73,7 +73,13 @@ def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def write_version(df: DataFrame, root: str, version: int, partition_by: str | None = None) -> str:
     """Write ``df`` as version ``version`` of ``root`` unless that version is already committed.
 
     A committed version is kept as it is (a replayed step that computes the
@@ -87,7 +93,7 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
         return f"{root.rstrip('/')}/{done[0]}"
     attempt = max((a for a, _, _ in tries), default=-1) + 1
     path = version_path(root, version) + (f".r{attempt}" if attempt else "")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return path
 
 
