@@ -111,15 +111,15 @@ def merge_deliveries(documents: DataFrame, root: str) -> DataFrame:
     for year in years:
         # One added up with the stored counts: zero for an item without a document.
         added = materialize(review_counts(delivered.where(F.col("delivery") == year)), "added_reviews")
-        old = read_rows(added, store, T.StructType.fromDDL(STORED), "item_id", below=year + 1)
+        old = read_rows(added, store, T.StructType.fromDDL(STORED), "item_id", below=year)
         both = added.alias("a").join(old.alias("o"), F.col("a.item_id").eqNullSafe(F.col("o.item_id")), "left")
         merged = materialize(both.select(
             "a.item_id", F.transform("a.fit_counts", lambda n, i: n + F.coalesce(F.get("o.fit_counts", i), F.lit(0))).alias("fit_counts"),
             *[(F.col(f"a.{c}") + F.coalesce(f"o.{c}", F.lit(0))).alias(c) for c in ("satisfied", "unsatisfied")],
             F.concat(F.coalesce("o.reviews", F.array().cast(f"array<{REVIEW}>")), "a.reviews").alias("reviews"),
             F.size("a.reviews").cast("long").alias("n_added")).select("item_id", *summary_columns(), "reviews", "n_added"), "merged_documents")
-        write_version(merged.drop("reviews").withColumn("delivery", F.lit(year)), f"{root}/changes", year + 1)
-        replace_rows(merged.drop("n_added"), store, "item_id", year + 1)
+        write_version(merged.drop("reviews").withColumn("delivery", F.lit(year)), f"{root}/changes", year)
+        replace_rows(merged.drop("n_added"), store, "item_id", year)
     return read_all(spark, f"{root}/changes", CHANGES)
 
 

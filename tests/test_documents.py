@@ -41,4 +41,4 @@ def test_only_documents_with_new_reviews_are_rewritten(spark, tmp_path):
         got = {(r.item_id, r.delivery): (r.n_added, r.total, r.percentage) for r in changes.collect()}
         assert got[(1, 2020)] == (1, 1, 100) and got[(1, 2021)] == (1, 2, 50) and got[(60, 0)] == (1, 1, 100) and len(got) == 61
         newest = [path.split("/")[-2] for path in current_buckets(spark, f"{root}/documents").values()]
-        assert newest.count("v00002022") == 1
+        assert newest.count("v00002021") == 1
