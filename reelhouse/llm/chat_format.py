@@ -6,6 +6,9 @@ that follow.  What a line shows is its speaker marker, if any, its length and
 whether it asks.  The model starts from common knowledge about markers and
 fits itself to the corpus: tasks decode transcripts by Viterbi and count, the
 counts give the next model.  The last model's roles are rendered as turns.
+
+No text is lost: a line loses its marker only where it starts a turn of the
+speaker whom the marker names.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ SPEAKERS = {
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "model", "support", "chatbot"),
 }
 ROLE_OF = {word: i for i, role in enumerate(ROLES) for word in SPEAKERS[role]}
-MARKER = re.compile(r"^\s*[#*<\[(|]{0,4}\s*([^\W\d_][\w .'-]{0,24}?)\s*[|\])>*]{0,4}\s*(?::|(?<=[|\])>*]))\s*[*]{0,2}\s*")
-# Marker kinds: none, one per role, first and second unknown name, further names.
-NONE, FIRST_NAME, MARKERS = 0, len(ROLES) + 1, len(ROLES) + 4
+MARKER = re.compile(r"^\s*[#*<\[(|]{0,4}\s*([^\W\d_][\w .'-]{0,24}?)\s*[|\])>*]{0,4}\s*(?::(?=[\s*]|$)|(?<=[|\])>*]))\s*[*]{0,2}\s*")
+# Marker kinds: none, one per role, first and second unknown name, further names,
+# and what looks like a marker but not like the others of its transcript ("Note:").
+NONE, FIRST_NAME, ASIDE, MARKERS = 0, len(ROLES) + 1, len(ROLES) + 4, len(ROLES) + 5
 LENGTHS = (1, 40, 120, 300)
 SHAPES = 2 * (len(LENGTHS) + 1)
 
@@ -44,31 +48,39 @@ def first_model() -> list[np.ndarray]:
             step[state, role + n] = 4.0                      # the turn goes on
             step[state, [1, 2, 1][role]] += 2.0              # system and assistant give way to the user, who gets an answer
     marker = np.full((STATES, MARKERS), 0.02)
-    marker[n:, NONE] = 10.0
+    marker[n:, NONE], marker[n:, ASIDE] = 10.0, 1.0
     for role in range(n):
         marker[role, NONE], marker[role, 1 + role] = 1.0, 8.0
     marker[1, FIRST_NAME], marker[2, FIRST_NAME + 1] = 3.0, 3.0
     return [start, step, marker, np.ones((STATES, SHAPES))]
 
 
-def read_lines(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The lines without their speaker markers, each line's marker kind and its shape."""
-    lines, markers, shapes, names = [], [], [], {}
-    for line in text.split("\n"):
-        found, kind = MARKER.match(line), NONE
-        if found:
-            name = found[1].strip().lower()
-            if name in ROLE_OF:
-                kind = 1 + ROLE_OF[name]
-            elif line[found.end(1):found.end()].strip() and len(name.split()) <= 2:
-                kind = FIRST_NAME + min(2, names.setdefault(name, len(names)))
-            else:
-                found = None
-        line = line[found.end():] if found else line
-        lines.append(line)
+def read_lines(text: str) -> tuple[list[str], list[int], np.ndarray, np.ndarray]:
+    """The lines, where each one's speaker marker ends, its marker kind and its shape.
+
+    A transcript marks each role by one word.  Another word for the same role,
+    or a name beside marked users and assistants, is an aside.
+    """
+    lines = text.split("\n")
+    found = [MARKER.match(line) for line in lines]
+    words = [m[1].strip().lower() if m else "" for m in found]
+    usual: dict[int, str] = {}
+    for word in words:
+        if word in ROLE_OF:
+            usual.setdefault(ROLE_OF[word], word)
+    ends, markers, shapes, names = [], [], [], {}
+    for line, match, word in zip(lines, found, words):
+        kind, end = NONE, 0
+        if word in ROLE_OF:
+            kind = 1 + ROLE_OF[word] if usual[ROLE_OF[word]] == word else ASIDE
+        elif match and line[match.end(1):match.end()].strip() and len(word.split()) <= 2:
+            kind = ASIDE if {1, 2} & usual.keys() else FIRST_NAME + min(2, names.setdefault(word, len(names)))
+        if kind not in (NONE, ASIDE):
+            end = match.end()
+        ends.append(end)
         markers.append(kind)
-        shapes.append(2 * int(np.searchsorted(LENGTHS, len(line.strip()), side="right")) + line.rstrip().endswith("?"))
-    return lines, np.array(markers), np.array(shapes)
+        shapes.append(2 * int(np.searchsorted(LENGTHS, len(line[end:].strip()), side="right")) + line.rstrip().endswith("?"))
+    return lines, ends, np.array(markers), np.array(shapes)
 
 
 def decode(model: list[np.ndarray], markers: np.ndarray, shapes: np.ndarray) -> np.ndarray:
@@ -96,7 +108,7 @@ def fit_speakers(transcripts: DataFrame, rounds: int = FIT_ROUNDS) -> list[np.nd
             counts = [np.zeros(s) for s in shapes]
             for batch in batches:
                 for text in batch.column("text").to_pylist():
-                    _, shown, shape = read_lines(text or "")
+                    _, _, shown, shape = read_lines(text or "")
                     states = decode(model, shown, shape)
                     counts[0][states[0]] += 1
                     np.add.at(counts[1], (states[:-1], states[1:]), 1)
@@ -117,10 +129,12 @@ def turns_of(model: list[np.ndarray], text: str | None) -> list[dict[str, str]]:
     """Role and text of each turn; text without words has no turns."""
     if not text or not text.strip():
         return []
-    lines, markers, shapes = read_lines(text)
+    lines, ends, markers, shapes = read_lines(text)
     turns: list[tuple[int, list[str]]] = []
-    for line, state in zip(lines, decode(model, markers, shapes)):
+    for line, end, kind, state in zip(lines, ends, markers, decode(model, markers, shapes)):
         role = int(state) % len(ROLES)
+        if state < len(ROLES) and (kind == 1 + role or kind >= FIRST_NAME):
+            line = line[end:]
         if not turns or state < len(ROLES) or turns[-1][0] != role:
             turns.append((role, []))
         turns[-1][1].append(line)

@@ -246,3 +246,13 @@ def test_transcripts_get_their_turns_back(spark):
     assert rows[1].chat == "<|user|>\nHi there\n<|end|>\n<|assistant|>\nHello\n<|end|>\n"
     assert [t.role for t in rows[2].turns] == ["user", "assistant"]
     assert rows[3].turns == rows[4].turns == [] and rows[3].chat == ""
+
+
+def test_turns_keep_all_of_their_text(spark):
+    # Invented chat turns whose lines look like speaker markers.
+    answer = "Yes.\nNote: bring boots.\nhttp://example.org/map\n*Never* go alone.\n(optional) Take a map.\nQuestion: how cold is it?\n**Tip:** ask first."
+    texts = [f"User: Can I walk there?\nAssistant: {answer}\nUser: Thanks", f"[user] Can I walk there?\n[assistant] {answer}\n[user] Thanks",
+             f"### Human: Can I walk there?\n### AI: {answer}\n### Human: Thanks"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "conv_id long, text string")
+    for row in chat_format.format_transcripts(frame).collect():
+        assert [(t.role, t.text) for t in row.turns] == [("user", "Can I walk there?"), ("assistant", answer), ("user", "Thanks")]
