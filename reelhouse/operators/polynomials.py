@@ -68,25 +68,35 @@ GRAM = T.StructType([
 
 
 def normal_equations(axis: DataFrame, max_terms: int, series: str = "series_id") -> DataFrame:
-    """Per series, ``n``, the ``max_terms``-square Gram matrix (flattened) and right-hand side."""
+    """Per series, ``n``, the ``max_terms``-square Gram matrix (flattened) and right-hand side.
+
+    Tasks read their rows sorted by series and pass a series on as soon as it
+    ends, so they hold one series' sums at a time, however many they see.
+    """
+
+    def rows(sums: list[list]) -> pd.DataFrame:
+        return pd.DataFrame({"series_id": [s[0] for s in sums], "n": [s[1] for s in sums],
+                             "gram": [s[2].ravel() for s in sums], "rhs": [s[3] for s in sums]})
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[int, list] = {}
+        current: list = []
         for pdf in batches:
-            for sid, g in pdf.groupby(series):
+            ended = []
+            for sid, g in pdf.groupby(series, sort=False):
+                if not current or current[0] != sid:
+                    ended += [current] if current else []
+                    current = [int(sid), 0, np.zeros((max_terms, max_terms)), np.zeros(max_terms)]
                 phi = C.chebvander(2 * g["x"].to_numpy(float) - 1, max_terms - 1)
-                y = g["y"].to_numpy(float)
-                cur = acc.setdefault(int(sid), [0, np.zeros((max_terms, max_terms)), np.zeros(max_terms)])
-                cur[0] += len(g)
-                cur[1] += phi.T @ phi
-                cur[2] += phi.T @ y
-        if acc:
-            yield pd.DataFrame({
-                "series_id": list(acc), "n": [v[0] for v in acc.values()],
-                "gram": [v[1].ravel() for v in acc.values()], "rhs": [v[2] for v in acc.values()],
-            })
-
-    parts = axis.select(F.col(series).cast("long").alias(series), "x", "y").mapInPandas(partial, GRAM)
+                current[1] += len(g)
+                current[2] += phi.T @ phi
+                current[3] += phi.T @ g["y"].to_numpy(float)
+            if ended:
+                yield rows(ended)
+        if current:
+            yield rows([current])
+
+    sorted_rows = axis.select(F.col(series).cast("long").alias(series), "x", "y").where(F.col(series).isNotNull()).sortWithinPartitions(series)
+    parts = sorted_rows.mapInPandas(partial, GRAM)
     size = max_terms * max_terms
     flat = parts.select(
         "series_id", "n",

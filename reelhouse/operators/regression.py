@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
+
+import numpy as np
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -71,3 +74,38 @@ def influence_bands(group_means: DataFrame, mean_col: str = "zip_mean") -> DataF
         .otherwise("Very Negative")
     )
     return group_means.withColumn("band", band)
+
+
+def correlations(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray]:
+    """Number of rows and the correlation matrix of ``cols``, in one pass; a constant column correlates with nothing."""
+    pairs = list(combinations_with_replacement(range(len(cols)), 2))
+    row = df.agg(F.count("*"), *[F.covar_pop(cols[i], cols[j]) for i, j in pairs]).first()
+    covariance = np.zeros((len(cols), len(cols)))
+    for value, (i, j) in zip(row[1:], pairs):
+        covariance[i, j] = covariance[j, i] = value or 0.0
+    deviation = np.sqrt(np.diag(covariance))
+    scale = np.outer(deviation, deviation)
+    return row[0], np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
+
+
+def best_predictor_sets(df: DataFrame, y: str, xs: Sequence[str], tie: float = 1e-9) -> list[tuple[int, list[str], float]]:
+    """For each number of predictors, the set that explains ``y`` best by least squares: size, names, R squared.
+
+    The rows are read once, for their correlations; every set is then a small
+    system in those.  Sets within ``tie`` of the best count as equal, and the
+    first by name wins.  Empty if there are no rows or ``y`` is constant.
+    """
+    names = sorted(xs)
+    n, r = correlations(complete_rows(df, [y, *names]), [*names, y])
+    if not n or r[-1, -1] == 0:
+        return []
+    best = []
+    for size in range(1, len(names) + 1):
+        explained = {}
+        for chosen in combinations(range(len(names)), size):
+            own, with_y = r[np.ix_(chosen, chosen)], r[list(chosen), -1]
+            explained[chosen] = float(with_y @ np.linalg.lstsq(own, with_y, rcond=1e-12)[0])
+        most = max(explained.values())
+        first = min(chosen for chosen, value in explained.items() if value >= most - tie)
+        best.append((size, [names[i] for i in first], explained[first]))
+    return best

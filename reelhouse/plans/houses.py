@@ -38,6 +38,7 @@ from reelhouse.operators.classifiers import (
 )
 from reelhouse.operators.neural import NetSpec, WideDeepModel, fit_wide_deep
 from reelhouse.operators.regression import (
+    best_predictor_sets,
     coefficient_table,
     complete_rows,
     fit_ols,
@@ -177,6 +178,15 @@ def fit_price_ols(spark: SparkSession, base_dir: str) -> DataFrame:
     return coefficient_table(spark, model, OLS_TERMS)
 
 
+PREDICTORS = ["bedrooms", "bathrooms", "sqft_living", "view", "condition", "grade", "yr_built", "lat", "long"]
+
+
+def best_price_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The attributes that explain price best, location included: the best set of each size."""
+    best = best_predictor_sets(read_table(spark, base_dir, "houses"), "price", PREDICTORS)
+    return spark.createDataFrame(best, "n_predictors int, predictors array<string>, r_squared double")
+
+
 def location_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each house labelled with its zip code's influence on price."""
     return house_influence(residuals(read_table(spark, base_dir, "houses")))

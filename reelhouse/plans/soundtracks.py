@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.text import PLAIN_DECIMAL, strip_space, year_from_prefix
 from reelhouse.operators.keys import first_per_key, insert_new_keys, row_count
+from reelhouse.plans.financials import LOAD_BOX_OFFICE_FINANCIALS_SQL, TITLE_FINANCIALS, load_financials_snapshot
 from reelhouse.session import materialize, run_dir
 from reelhouse.sources.feeds import scan_quoted_csv
 from reelhouse.sources.snapshots import read_latest, write_next
@@ -133,6 +134,26 @@ def song_film_counts(songs: DataFrame, title_songs: DataFrame, titles: DataFrame
     return per_title.where(F.col("n_films") > more_than).orderBy(F.col("n_films").desc(), "song_title")
 
 
+def singer_profiles(persons: DataFrame, singer_songs: DataFrame, title_songs: DataFrame, titles: DataFrame,
+                    financials: DataFrame) -> DataFrame:
+    """One row per singer: songs, the titles that use them, the years these span and what they earned.
+
+    A title counts once per singer, however many of their songs it uses; box
+    office amounts of 1 and less are no real amounts.
+    """
+    known = titles.select("title_id", "start_year").join(
+        financials.where("box_office > 1").select("title_id", "box_office"), "title_id", "left")
+    songs = singer_songs.groupBy("person_id").agg(F.count("*").alias("n_songs"))
+    used = singer_songs.join(title_songs, "song_id").select("person_id", "title_id").distinct().join(known, "title_id")
+    films = used.groupBy("person_id").agg(
+        F.count("*").alias("n_titles"), F.min("start_year").alias("first_year"), F.max("start_year").alias("last_year"),
+        F.count("box_office").alias("n_earning"), F.sum("box_office").alias("box_office"))
+    none = F.lit(0).cast("long")
+    return persons.join(songs, "person_id", "left").join(films, "person_id", "left").select(
+        "person_id", "primary_name", "birth_year", *[F.coalesce(c, none).alias(c) for c in ("n_songs", "n_titles")],
+        "first_year", "last_year", F.coalesce("n_earning", none).alias("n_earning"), "box_office")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -255,6 +276,13 @@ def most_used_songs(spark: SparkSession, base_dir: str, more_than: int = 3) -> D
     return song_film_counts(t["songs"], t["title_songs"], read_table(spark, base_dir, "title_basics"), more_than)
 
 
+def singer_film_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The film career of every singer, from the tables that the soundtrack and box-office loads write."""
+    t = _loaded(spark, base_dir)
+    earned = spark.read.schema(TITLE_FINANCIALS).parquet(load_financials_snapshot(spark, base_dir))
+    return singer_profiles(t["person_basics"], t["singer_songs"], t["title_songs"], read_table(spark, base_dir, "title_basics"), earned)
+
+
 def rejected_songs(songs: DataFrame) -> DataFrame:
     """``(source, record_id, reason)`` for every song row refused."""
     return classify_songs(songs).where(F.col("reason").isNotNull()).select(
@@ -355,3 +383,19 @@ select 'songs' as source, song_id as record_id, reason from ({_SONGS_CLASSIFIED_
 union all
 select 'song_persons', person_id, reason from ({_PERSONS_CLASSIFIED_SQL}) where reason is not null
 """
+
+SINGER_FILM_PROFILES_SQL = f"""
+with credits as ({LOAD_SINGER_CREDITS_SQL}),
+used as (select distinct c.person_id, ts.title_id from credits c join ({LOAD_TITLE_SONGS_SQL}) ts using (song_id)),
+earned as (select title_id, box_office from ({LOAD_BOX_OFFICE_FINANCIALS_SQL}) where box_office > 1),
+films as (
+    select person_id, count(*) as n_titles, min(start_year) as first_year, max(start_year) as last_year,
+           count(box_office) as n_earning, sum(box_office) as box_office
+    from used join title_basics using (title_id) left join earned using (title_id) group by person_id
+)
+select p.person_id, p.primary_name, p.birth_year, coalesce(s.n_songs, 0) as n_songs, coalesce(f.n_titles, 0) as n_titles,
+       f.first_year, f.last_year, coalesce(f.n_earning, 0) as n_earning, f.box_office
+from ({LOAD_SINGER_PERSONS_SQL}) p
+left join (select person_id, count(*) as n_songs from credits group by person_id) s using (person_id)
+left join films f using (person_id)
+"""

@@ -1,6 +1,7 @@
 import hashlib
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.classifiers import binary_metrics, confusion_cells, seeded_split, spread_over_cores
 from reelhouse.operators.neural import NetSpec, fit_wide_deep, gradient, init_params, training_shards
 from reelhouse.operators.ordering import running_totals
-from reelhouse.operators.regression import influence_bands
+from reelhouse.operators.regression import best_predictor_sets, influence_bands
 from reelhouse.plans import houses as H
 from reelhouse.sources.tables import read_table
 from tests.compare import assert_same, duckdb_over
@@ -81,6 +82,31 @@ def test_band_rules(spark):
     assert influence_bands(one).first().band is None
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_best_predictors_equal_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = read_table(spark, folder, "houses").select("price", *H.PREDICTORS).toPandas().dropna().astype(float)
+    y = rows["price"] - rows["price"].mean()
+    got = H.best_price_predictors(spark, folder).collect()
+    assert [r.n_predictors for r in got] == list(range(1, 10))
+    for r in got:
+        def explained(names):
+            x = rows[list(names)] - rows[list(names)].mean()
+            x = (x / x.std()).to_numpy()
+            return 1 - ((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2).sum() / (y ** 2).sum()
+
+        every = {names: explained(names) for names in combinations(sorted(H.PREDICTORS), r.n_predictors)}
+        assert r.r_squared == pytest.approx(max(every.values()), abs=1e-9)
+        assert tuple(r.predictors) == min(names for names, value in every.items() if value >= max(every.values()) - 1e-9)
+
+
+def test_equal_predictors_tie_by_name_and_constant_prices_give_nothing(spark):
+    df = spark.createDataFrame([(float(i), float(i % 7), float(i % 7), 1.0) for i in range(50)], "y double, b double, a double, c double")
+    best = best_predictor_sets(df, "y", ["b", "a", "c"])
+    assert [names for _, names, _ in best] == [["a"], ["a", "b"], ["a", "b", "c"]]
+    assert best_predictor_sets(df, "c", ["a"]) == best_predictor_sets(df.where("y < 0"), "y", ["a"]) == []
+
+
 def test_split_sizes_and_copies(spark):
     rows = [(i, float(i)) for i in range(21613)]
     df = spark.createDataFrame(rows, "house_id long, price double")

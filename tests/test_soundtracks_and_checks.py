@@ -22,6 +22,7 @@ def con(sf01):
         (ST.load_soundtracks, ST.LOAD_SOUNDTRACKS_SQL),
         (ST.productive_singers, ST.PRODUCTIVE_SINGERS_SQL),
         (ST.most_used_songs, ST.MOST_USED_SONGS_SQL),
+        (ST.singer_film_profiles, ST.SINGER_FILM_PROFILES_SQL),
         (ST.soundtrack_rejects, ST.SOUNDTRACK_REJECTS_SQL),
         (CK.feed_reference_violations, CK.FEED_REFERENCE_VIOLATIONS_SQL),
         (CK.catalog_foreign_key_violations, CK.CATALOG_FOREIGN_KEY_VIOLATIONS_SQL),
@@ -37,6 +38,7 @@ def test_matches_reference_sql(spark, sf01, con, query, sql):
     [
         (ST.load_songs, ST.LOAD_SONGS_SQL),
         (ST.load_singer_persons, ST.LOAD_SINGER_PERSONS_SQL),
+        (ST.singer_film_profiles, ST.SINGER_FILM_PROFILES_SQL),
         (ST.soundtrack_rejects, ST.SOUNDTRACK_REJECTS_SQL),
         (CK.feed_reference_violations, CK.FEED_REFERENCE_VIOLATIONS_SQL),
     ],
