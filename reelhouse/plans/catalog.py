@@ -2,21 +2,26 @@
 
 Lookups find titles by start year and upper-cased title, optionally leaving
 out one title type or requiring one genre.  Upper-casing a stored column
-cannot be pushed into a Parquet scan, so ``write_lookup_layout`` stores the
-upper-cased title as ``title_key``, partitions by ``start_year`` and sorts
-each year by key: a lookup on the layout prunes to one year folder and skips
-row groups whose key range misses, where the plain table is scanned whole.
+cannot be pushed into a Parquet scan, so ``update_lookup_layout`` stores the
+upper-cased title as ``title_key``, in a folder per start year and sorted by
+key: a lookup on the layout opens one year's folder and skips row groups whose
+key range misses, where the plain table is scanned whole.  When the catalog
+changes, only the years with changed titles are written anew.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.text import list_contains, split_list, strip_space, title_key
-from reelhouse.session import run_dir
-from reelhouse.sources.tables import SCHEMAS, read_table
+from reelhouse.session import materialize, run_dir
+from reelhouse.sources.buckets import newest_folders
+from reelhouse.sources.snapshots import read_latest, write_next
+from reelhouse.sources.tables import SCHEMAS, empty, read_table
 
 LOOKUP_COLUMNS = ["title_id", "title_type", "primary_title", "start_year"]
 GENRE_LOOKUP_COLUMNS = ["title_id", "title_type", "primary_title", "genres"]
@@ -44,27 +49,39 @@ def find_titles_by_genre(titles: DataFrame, year: int, title: str, genre: str) -
     return find_titles(titles, year, title).where(list_contains("genres", F.lit(genre)))
 
 
-def write_lookup_layout(titles: DataFrame, path: str) -> str:
-    """Write the catalog with ``title_key`` into the new folder ``path``, partitioned by year, sorted by key.
+YEARS = "year string, n long, checksum decimal(38,0)"
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"  # what Spark calls the folder of rows without a year
 
-    Range-partitioning on ``(start_year, title_key)`` gives each task a
-    contiguous key range, so each writes few year folders and every file is
-    sorted; a bloom filter on ``title_key`` lets point lookups skip row groups.
-    """
-    keyed = titles.withColumn("title_key", title_key("primary_title"))
-    (
-        keyed.repartitionByRange("start_year", "title_key")
-        .sortWithinPartitions("start_year", "title_key")
-        .write.option("parquet.bloom.filter.enabled#title_key", "true")
-        .partitionBy("start_year")
-        .parquet(path)
-    )
-    return path
 
+def update_lookup_layout(titles: DataFrame, root: str) -> list[str]:
+    """Bring the layout at ``root`` in line with the catalog; return the years that were written.
 
-def read_lookup_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read a layout written by ``write_lookup_layout`` in the catalog's column order."""
-    return spark.read.schema(LAYOUT_SCHEMA).parquet(path).select(*LAYOUT_SCHEMA.fieldNames())
+    A row count and checksum per year tell which years changed.  Range
+    partitioning on year and key gives each task a contiguous range, so each
+    writes few folders and every file is sorted; a bloom filter on
+    ``title_key`` lets point lookups skip row groups.
+    """
+    spark, columns = titles.sparkSession, SCHEMAS["title_basics"].fieldNames()
+    keyed, year = titles.select(*columns, title_key("primary_title").alias("title_key")), F.coalesce(F.col("start_year").cast("string"), F.lit(NO_YEAR))
+    years = materialize(keyed.groupBy(year.alias("year")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum")), "catalog_years")
+    changed = sorted(row.year for row in years.exceptAll(read_latest(spark, f"{root}/years", YEARS)).collect())  # a row a year
+    if changed:
+        rows = keyed.where(year.isin(changed)).repartitionByRange("start_year", "title_key").sortWithinPartitions("start_year", "title_key")
+        write_next(rows, f"{root}/titles", partition_by="start_year", **{"parquet.bloom.filter.enabled#title_key": "true"})
+    write_next(years, f"{root}/years")
+    return changed
+
+
+def read_lookup_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalog in its column order; a filter on ``start_year`` opens that year's folder alone."""
+    held = {row.year for row in read_latest(spark, f"{root}/years", YEARS).select("year").collect()}
+    versions: dict[str, list[str]] = {}
+    for year, path in newest_folders(spark, f"{root}/titles", "start_year").items():
+        if year in held:
+            versions.setdefault(path.rpartition("/")[0], []).append(path)
+    parts = [spark.read.schema(LAYOUT_SCHEMA).option("basePath", version).parquet(*paths) for version, paths in versions.items()]
+    return reduce(DataFrame.unionByName, parts or [empty(spark, LAYOUT_SCHEMA)]).select(*LAYOUT_SCHEMA.fieldNames())
 
 
 def genre_pairs(titles: DataFrame) -> DataFrame:
@@ -97,8 +114,9 @@ def lookup_titles_by_genre(spark: SparkSession, base_dir: str, year: int = 2010,
 
 def write_title_lookup_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the catalog in the lookup layout and return the stored copy."""
-    path = write_lookup_layout(read_table(spark, base_dir, "title_basics"), run_dir(spark, "title_lookup_layout"))
-    return read_lookup_layout(spark, path)
+    root = run_dir(spark, "title_lookup_layout")
+    update_lookup_layout(read_table(spark, base_dir, "title_basics"), root)
+    return read_lookup_layout(spark, root)
 
 
 def lookup_titles_in_layout(spark: SparkSession, base_dir: str, year: int = 2010, title: str = "HOME",
@@ -110,8 +128,9 @@ def lookup_titles_in_layout(spark: SparkSession, base_dir: str, year: int = 2010
     title.  By default TV episodes and untyped titles are left out, as the
     box-office job does.
     """
-    path = write_lookup_layout(read_table(spark, base_dir, "title_basics"), run_dir(spark, "title_lookup_layout"))
-    return find_titles(read_lookup_layout(spark, path), year, title, exclude_type).select(*LOOKUP_COLUMNS)
+    root = run_dir(spark, "title_lookup_layout")
+    update_lookup_layout(read_table(spark, base_dir, "title_basics"), root)
+    return find_titles(read_lookup_layout(spark, root), year, title, exclude_type).select(*LOOKUP_COLUMNS)
 
 
 def title_genre_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,16 +23,21 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
 
 
-def current_buckets(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """Folder of each bucket's newest state, in versions below ``below`` if given."""
+def newest_folders(spark: SparkSession, root: str, column: str, below: int | None = None) -> dict[str, str]:
+    """Per value of the partition ``column``, the folder of its newest state in versions below ``below`` if given."""
     found = {}
     for version in committed_versions(spark, root):
         if below is None or version < below:
             path = committed_path(spark, root, version)
-            found |= {int(name[7:]): f"{path}/{name}" for name in folder_names(spark, path) if name.startswith("bucket=")}
+            found |= {name.partition("=")[2]: f"{path}/{name}" for name in folder_names(spark, path) if name.startswith(f"{column}=")}
     return found
 
 
+def current_buckets(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """Folder of each bucket's newest state."""
+    return {int(bucket): path for bucket, path in newest_folders(spark, root, "bucket", below).items()}
+
+
 def read_buckets(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None,
                  only: set[int] | None = None) -> DataFrame:
     """The table's current rows, or those of some buckets; ``below`` gives its state before that version."""

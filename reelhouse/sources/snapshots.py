@@ -79,7 +79,7 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: str | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: int, partition_by: str | None = None, **options: str) -> str:
     """Write ``df`` as version ``version`` of ``root`` unless that version is already committed.
 
     A committed version is kept as it is (a replayed step that computes the
@@ -93,14 +93,14 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: str | No
         return f"{root.rstrip('/')}/{done[0]}"
     attempt = max((a for a, _, _ in tries), default=-1) + 1
     path = version_path(root, version) + (f".r{attempt}" if attempt else "")
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.options(**options).parquet(path, partitionBy=partition_by)
     return path
 
 
-def write_next(df: DataFrame, root: str) -> str:
+def write_next(df: DataFrame, root: str, partition_by: str | None = None, **options: str) -> str:
     """Write ``df`` as the version after the latest committed one and return its path."""
     versions = committed_versions(df.sparkSession, root)
-    return write_version(df, root, (versions[-1] if versions else 0) + 1)
+    return write_version(df, root, (versions[-1] if versions else 0) + 1, partition_by, **options)
 
 
 def export_tsv(df: DataFrame, path: str) -> str:

@@ -154,3 +154,15 @@ def test_certificate_counts_case_variants_twice(spark):
                                     SCHEMAS["title_ratings"])
     got = [tuple(r) for r in TG.certificate_stats(tt, titles, ratings).collect()]
     assert got == [("PG", 2, 7.0)]
+
+
+def test_layout_rewrites_only_changed_years(spark, sf001, tmp_path):
+    titles, root = C.read_table(spark, sf001, "title_basics"), str(tmp_path / "layout")
+    first = C.update_lookup_layout(titles, root)
+    assert "2010" in first and C.NO_YEAR in first and C.update_lookup_layout(titles, root) == []
+    moved = titles.withColumn("start_year", F.when(F.col("start_year") == 2011, 2010).otherwise(F.col("start_year")))
+    assert C.update_lookup_layout(moved, root) == ["2010"]
+    stored = C.read_lookup_layout(spark, root).drop("title_key")
+    assert stored.exceptAll(moved).count() == moved.exceptAll(stored).count() == 0
+    plan = C.read_lookup_layout(spark, root).where("start_year = 2010")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_year" in plan
