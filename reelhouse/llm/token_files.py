@@ -39,38 +39,67 @@ END_ID = 2
 FRAME_BYTES = 1 << 20       # plain size at which a frame is closed, at a document's end
 CACHED_WORDS = 1_000_000    # per Python worker
 LONGEST_CACHED = 64
+BETWEEN = "\x01"             # separates words that are encoded together; a text that holds it is encoded as a whole
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable layout
 INDEX = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("null_id", "?")])
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+class _Known(dict):
+    """Ids of encoded words; a missing word is noted in ``new``."""
+
+    def __init__(self) -> None:
+        super().__init__({"": b""})
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        self.new.append(word)
+        self[word] = b""
+        return b""
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across spaces.
 
     Such a text's ids are those of its space-separated parts in turn, so each
-    part is encoded once and then looked up.
+    part is encoded once and then looked up.  New parts are encoded together,
+    with a control character between them whose id tells them apart.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = Tokenizer.from_file(path), _Known()
+        self.mark = self._ids(BETWEEN)
+        if len(self.mark) != 1:
+            raise ValueError(f"{path} has no single id for the character between words")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        parts, known = text.replace("\n", " ").split(" "), self.known
-        if len(known) > CACHED_WORDS:
-            known = self.known = {"": b""}
-        new = [p for p in dict.fromkeys(parts) if p not in known]
-        extra = {}
-        if new:
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                (known if len(part) <= LONGEST_CACHED else extra)[part] = np.array(found.ids, "<u4").tobytes()
-        if extra:
-            return b"".join([extra[p] if p in extra else known[p] for p in parts])
-        return b"".join(map(known.__getitem__, parts))
+        if BETWEEN in text:
+            return self._ids(text).tobytes()
+        parts = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known = _Known()
+        known = self.known
+        found = list(map(known.__getitem__, parts))
+        if known.new:
+            new, known.new = known.new, []
+            ids = self._ids(f" {BETWEEN} ".join(new))
+            ends, data, start = np.flatnonzero(ids == self.mark[0]) * 4, ids.tobytes(), 0
+            for word, end in zip(new, [*ends.tolist(), len(data)]):
+                known[word] = data[start:end]
+                start = end + 4
+            found = list(map(known.__getitem__, parts))
+            for word in new:
+                if len(word) > LONGEST_CACHED:
+                    del known[word]
+        return b"".join(found)
 
 
 def _encoder(path: str) -> WordEncoder:
