@@ -210,6 +210,13 @@ def test_repeated_lines_stay_once(spark):
     assert [rows[i].n_dropped for i in range(3)] == [0, 1, 0]
 
 
+def test_two_texts_under_one_doc_id_keep_their_own_lines(spark):
+    rows = [(1, "the same opening words here\nonly in the first"), (1, "only in the second text\nthe same opening words here"), (2, None)]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(line for r in found if r.text for line in r.text.split("\n"))
+    assert kept == ["only in the first", "only in the second text", "the same opening words here"]
+
+
 def test_most_long_lines_with_one_other_word_are_found(spark):
     lines = [prose(i, 60) for i in range(60)]
     changed = [" ".join([*line.split()[:30], "replaced", *line.split()[31:]]) for line in lines]
