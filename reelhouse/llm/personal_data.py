@@ -9,7 +9,8 @@ without it.  Most addresses occur in a single text, which proves nothing about
 the words around them.  So the same is measured for what addresses share (mail
 domain, network, card issuer, telephone exchange), and a name that is part of
 a mail address needs no repetition.  In documents that hold an address, words
-above the threshold are marked too.
+above the threshold are marked too.  The sanitised text has addresses and
+numbers generalised to their kind, and disclosing words removed.
 """
 
 from __future__ import annotations
@@ -140,77 +141,93 @@ def _count_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _disclosing(found: DataFrame, documents: DataFrame, total: int, limit: float) -> DataFrame:
-    """Words that give an entity away: rows (entity, term)."""
+    """Words that give an entity away: rows (entity, term).
+
+    A word discloses an entity only if it occurs in few documents besides those
+    of the entity.  Its documents among those with addresses are a lower bound
+    of all its documents, so most words are ruled out before the whole corpus is
+    searched for the rest.
+    """
     holders = found.where("size(entities) > 0").select("text_id", "text", "entities", "names").groupBy("text_id").agg(
         F.any_value("text").alias("text"), F.any_value("entities").alias("entities"), F.any_value("names").alias("names"), F.count("*").alias("docs"))
     pairs = holders.select("text_id", "docs", F.explode("entities").alias("entity"))
     entities = materialize(pairs.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("docs").alias("entity_docs")), "entities")
     links = pairs.join(entities.where(F.col("texts") >= LEAST_TEXTS).select("entity"), "entity")
-    terms = holders.join(links.select("text_id").distinct(), "text_id").select(
-        F.col("text_id").alias("row"), plain_words(F.col("text")).alias("words")).mapInArrow(_words, "row long, terms array<long>")
+    terms = materialize(holders.select(F.col("text_id").alias("row"), plain_words(F.col("text")).alias("words")).mapInArrow(
+        _words, "row long, terms array<long>").join(holders.select(F.col("text_id").alias("row"), "docs"), "row"), "terms")
+    held = terms.select("docs", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("docs").alias("held"))
     named = holders.select("docs", F.explode("names").alias("name")).groupBy("name.entity", "name.term").agg(F.sum("docs").alias("both"))
-    repeated = links.join(terms, links["text_id"] == terms["row"]).select("entity", "docs", F.explode("terms").alias("term")).groupBy(
+    repeated = links.join(terms.select("row", "terms"), links["text_id"] == F.col("row")).select("entity", "docs", F.explode("terms").alias("term")).groupBy(
         "entity", "term").agg(F.count("*").alias("texts"), F.sum("docs").alias("both")).where(F.col("texts") >= LEAST_TEXTS)
-    joint = materialize(repeated.select("entity", "term", "both").union(named.select("entity", "term", "both")).distinct(), "joint")
-    counts = _count_words(documents, joint.select("term").distinct())
     information = -F.log(F.col("entity_docs") / F.lit(float(total)))
-    shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("entity_docs") * F.col("term_docs")))
-    return joint.join(entities, "entity").join(counts, "term").where(shared >= limit * information).where(
-        information > 0).select("entity", "term").distinct()
+    discloses = lambda docs: (information > 0) & (
+        F.log(F.col("both") * F.lit(float(total)) / (F.col("entity_docs") * docs)) >= F.lit(limit) * information - 1e-9)
+    joint = materialize(repeated.select("entity", "term", "both").union(named.select("entity", "term", "both")).distinct().join(
+        entities, "entity").join(held, "term", "left").where(discloses(F.coalesce("held", F.lit(1)))), "joint")
+    counts = _count_words(documents, joint.select("term").distinct())
+    return joint.join(counts, "term").where(discloses(F.col("term_docs"))).select("entity", "term").distinct()
 
 
-def _add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the disclosing words, outside the spans that are there already."""
+def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with addresses and numbers generalised to their kind and disclosing words removed."""
+    out, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            out += [text[done:start], "" if kind == "term" else f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*out, text[done:]])
+
+
+def _sanitise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the disclosing words, outside the spans that are there already, and the text without any of them."""
     for batch in batches:
-        added = []
+        added, texts = [], []
         for text, spans, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "terms"))):
-            places = [m.span() for m in WORD.finditer(text)]
-            hashes = word_hashes(" ".join(text[s:e].lower() for s, e in places).encode()).view(np.int64)
-            inside = np.zeros(len(text) + 1, bool)
-            for span in spans:
-                inside[span["start"]:span["end"]] = True
-            added.append([{"kind": "term", "start": places[i][0], "end": places[i][1]}
-                          for i in np.flatnonzero(np.isin(hashes, terms)) if not inside[places[i][0]:places[i][1]].any()])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(
-            added, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "text_id", "added"])
+            more = []
+            if terms:
+                places = [m.span() for m in WORD.finditer(text)]
+                hashes = word_hashes(" ".join(text[s:e].lower() for s, e in places).encode()).view(np.int64)
+                inside = np.zeros(len(text) + 1, bool)
+                for span in spans:
+                    inside[span["start"]:span["end"]] = True
+                more = [{"kind": "term", "start": places[i][0], "end": places[i][1]}
+                        for i in np.flatnonzero(np.isin(hashes, terms)) if not inside[places[i][0]:places[i][1]].any()]
+            added.append(more)
+            texts.append(redact(text, [(s["kind"], s["start"], s["end"]) for s in spans + more]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("spans"), pa.array(
+                added, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))), pa.array(texts, pa.string())],
+            ["doc_id", "spans", "added", "sanitised"])
 
 
 def find_personal_data(documents: DataFrame, limit: float = DISCLOSURE) -> DataFrame:
-    """Spans of personal data per document: ``doc_id``, ``spans`` (by pattern) and ``added`` (disclosing words).
+    """Personal data per document: ``doc_id``, ``spans`` (by pattern), ``added`` (disclosing words) and ``sanitised``.
 
     Needs ``doc_id`` and ``text``; others are ignored.  One row per input row.
-    Spans are (kind, start, end) in code points, end exclusive.  A null text is
-    empty.  Equal texts count once when asking in how many texts a word and an
-    entity meet.
+    Spans are (kind, start, end) in code points, end exclusive.  ``sanitised`` is
+    the text without them, null where the text holds none and stays as it is.
+    A null text is empty.  Equal texts count once when asking in how many texts
+    a word and an entity meet.  An empty table gives an empty result.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("text", F.length("text")).alias("text_id"))
     found = materialize(rows.mapInArrow(_find, FOUND), "personal_data")
     disclosing = materialize(_disclosing(found, documents, max(1, found.count()), limit), "disclosing")
-    holders = found.where("size(entities) > 0")
-    terms = holders.select("doc_id", "text_id", F.explode("entities").alias("entity")).join(disclosing, "entity").groupBy(
-        "doc_id", "text_id").agg(F.collect_set("term").alias("terms"))
-    added = holders.dropDuplicates(["doc_id", "text_id"]).join(terms, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "spans", "terms").mapInArrow(
-        _add_terms, "doc_id long, text_id long, added array<struct<kind:string,start:long,end:long>>")
-    return found.select("doc_id", "text_id", "spans").join(added, ["doc_id", "text_id"], "left").select(
-        "doc_id", "spans", F.coalesce("added", F.slice("spans", 1, 0)).alias("added"))
-
-
-def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
-    """The text with addresses and numbers generalised to their kind and disclosing words removed."""
-    out, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
-        if start >= done:
-            out += [text[done:start], "" if kind == "term" else f"<{kind}>"]
-        done = max(done, end)
-    return "".join([*out, text[done:]])
+    holders = found.where("size(spans) > 0")
+    terms = holders.select("text_id", F.explode("entities").alias("entity")).join(disclosing, "entity").groupBy(
+        "text_id").agg(F.collect_set("term").alias("terms"))
+    spans = "array<struct<kind:string,start:long,end:long>>"
+    cleaned = holders.select("doc_id", "text_id", "text", "spans").join(terms, "text_id", "left").mapInArrow(
+        _sanitise, f"doc_id long, spans {spans}, added {spans}, sanitised string")
+    return found.where("size(spans) = 0").select(
+        "doc_id", "spans", F.col("spans").alias("added"), F.lit(None).cast("string").alias("sanitised")).unionByName(cleaned)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: counts by kind, a digest of the pattern spans, and all spans as text."""
+    """Per document: counts by kind, a digest of the pattern spans, all spans as text, and the sanitised text where it differs."""
     found = find_personal_data(read_corpus(spark, tables_dir, "documents"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     in_order = F.transform(F.array_sort(F.transform(F.concat("spans", "added"), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.lit(list(KINDS)), s["kind"]).alias("no"), s["kind"].alias("kind"), s["end"].alias("end")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.select("doc_id", *[count(k) for k in KINDS[:4]], F.sha2(joined(F.col("spans")), 256).alias("base_sha256"), joined(in_order).alias("spans"))
+    return found.select("doc_id", *[count(k) for k in KINDS[:4]], F.sha2(joined(F.col("spans")), 256).alias("base_sha256"), joined(in_order).alias("spans"), "sanitised")

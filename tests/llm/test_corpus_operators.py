@@ -98,7 +98,8 @@ def test_words_that_give_an_address_away_are_marked(spark):
     rows = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
     for i in range(5):
         assert [texts[i][s.start:s.end] for s in rows[i].added] == ["zorblax"]
-    assert not any(rows[i].added for i in range(5, 65))
+        assert rows[i].sanitised == texts[i].replace("zorblax", "").replace("zz@mail.example.com", "<email>")
+    assert not any(rows[i].added or rows[i].sanitised for i in range(5, 65))
 
 
 def test_words_that_give_a_rare_address_away_are_marked(spark):
