@@ -67,6 +67,58 @@ def by_cell(rows: DataFrame, cell: str, compare: Callable[[pa.Table], dict | Non
     return rows.repartition(cell).sortWithinPartitions(cell).mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int, size: int = 1 << 24) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows or ``size`` bytes, cut only where ``key`` changes, from a partition sorted by it."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1024):
+            kept.append(batch.slice(start, 1024))
+            if sum(b.num_rows for b in kept) < rows and sum(b.nbytes for b in kept) < size:
+                continue
+            last = kept[-1].column(key)[-1].as_py()
+            table = pa.Table.from_batches(kept)
+            end = int(np.searchsorted(table[key].to_numpy() == last, True))
+            if end:
+                yield table.slice(0, end)
+            kept = table.slice(end).combine_chunks().to_batches()
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def by_groups(rows: DataFrame, key: str, compare: Callable[[pa.Table], dict], schema: str, at_once: int = 8192) -> DataFrame:
+    """Run ``compare`` on many whole groups of equal ``key`` at once; it returns columns by name."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, key, at_once):
+            yield from pa.table(compare(table), schema=arrow).to_batches()
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def pairs_in_groups(place: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of one group, in parts; ``place`` counts each group's rows from 0.
+
+    Neighbours come first, then rows that are ever further apart.
+    """
+    apart, a, b, n = 1, [], [], 0
+    rows, due = np.flatnonzero(place >= 1), 1
+    while len(rows):
+        a.append(rows)
+        b.append(rows - apart)
+        n += len(rows)
+        if apart == due or n >= most:
+            yield np.concatenate(a), np.concatenate(b)
+            a, b, n, due = [], [], 0, max(due, 2 * apart)
+        apart += 1
+        rows = rows[place[rows] >= apart]
+    if a:
+        yield np.concatenate(a), np.concatenate(b)
+
+
 def least_linked(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the lowest position that each position reaches."""
     n = len(linked)

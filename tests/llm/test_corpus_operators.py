@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelhouse.llm import (
-    chat_format, decontamination, line_dedup, mixing, personal_data, quality, sharding, similarity_join, token_files, vector_dedup,
+    chat_format, decontamination, edits, line_dedup, mixing, personal_data, quality, sharding, similarity_join, token_files, vector_dedup,
 )
 from reelhouse.session import run_dir
 
@@ -199,7 +199,7 @@ def test_bounded_edit_distance_equals_the_full_table():
     for _ in range(3000):
         a, b = ("".join(r.choices("abc", k=r.randrange(12))) for _ in range(2))
         most = r.randrange(8)
-        assert line_dedup.edits_within(a, b, most) == (distance(a, b) <= most)
+        assert edits.edits_within(a, b, most) == (distance(a, b) <= most)
 
 
 def test_repeated_lines_stay_once(spark):
@@ -234,7 +234,7 @@ def test_nearly_all_lines_at_the_promised_similarity_are_found(spark, words, oth
         copy = line.split()
         for at in r.sample(range(words), others):
             copy[at] = prose(10_000 + i + at, 1)
-        if line_dedup.edits_within(line, " ".join(copy), int(0.2 * max(len(line), len(" ".join(copy))))):
+        if edits.edits_within(line, " ".join(copy), int(0.2 * max(len(line), len(" ".join(copy))))):
             lines.append(line)
             changed.append(" ".join(copy))
     lines, changed = lines[:300], changed[:300]
