@@ -3,9 +3,9 @@
 Vectors of one label are dealt into shards of bounded size and each shard gets
 a graph of its own.  Every vector of the label then queries every shard.  A
 query walks the graph with a beam; from the hits at or above the threshold it
-goes on through the graph as long as it meets more.  A sample of queries is
-audited against brute force, and the beam is widened until it meets enough of
-their links and nearest neighbours.
+goes on through the graph as long as it meets more.  The beam is audited with
+planted queries, which lie just at the threshold from a node, and with a sample
+of queries compared by brute force; it is widened until enough links are met.
 All links are verified in double precision; components unite them.
 """
 
@@ -27,7 +27,7 @@ NEIGHBOURS = 12          # links kept per node; twice as many on the ground laye
 BEAM = 32
 AUDITED = 200            # queries per shard compared with brute force
 WIDER = (32, 64, 128, 256)  # beams to try; a still wider one is slower than comparing all
-NEAREST = 5              # nodes that an audited query must meet
+PLANTED = 400            # queries made from nodes, to audit the beam where links are rare
 RECALL = 0.99
 AT_ONCE = 512            # nodes inserted or queried together
 SLACK = 1e-4             # single precision may differ by so much from double
@@ -144,11 +144,6 @@ class Graph:
             links[some] = -1
             links[some, :chosen.shape[1]] = chosen
 
-    def nearest(self, queries: np.ndarray, width: int) -> list[np.ndarray]:
-        """The nodes that a beam of the given width ends with, for each query."""
-        return [row for start in range(0, len(queries), AT_ONCE) for row in _beam(
-            self.x, self.layers[-1], queries[start:start + AT_ONCE], self.starts(queries[start:start + AT_ONCE]), width)[0]]
-
     def within(self, queries: np.ndarray, least: float, width: int) -> list[np.ndarray]:
         """Nodes of at least the given similarity to each query."""
         found = []
@@ -175,20 +170,28 @@ def _enough(truth: list[np.ndarray], found: list[np.ndarray]) -> bool:
     return sum(len(np.intersect1d(a, b)) for a, b in zip(truth, found)) >= RECALL * sum(map(len, truth))
 
 
-def links_between(graph: Graph, queries: np.ndarray, least: float, own: np.ndarray | None = None) -> list[np.ndarray]:
+def planted_queries(x: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes spread over ``x``, and for each a query in a random direction from it at the given cosine."""
+    nodes = np.unique(np.linspace(0, len(x) - 1, min(PLANTED, len(x))).astype(int))
+    aside = np.random.default_rng(len(x)).normal(size=(len(nodes), x.shape[1]))
+    aside -= np.einsum("nd,nd->n", aside, x[nodes])[:, None] * x[nodes]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return nodes, (cosine * x[nodes] + np.sqrt(1 - cosine ** 2) * aside).astype(np.float32)
+
+
+def links_between(graph: Graph, queries: np.ndarray, least: float) -> list[np.ndarray]:
     """``Graph.within`` with a beam wide enough for the audited recall.
 
-    ``own`` are the queries' own places in the graph, if they are in it.  Where
-    links are rare, a sample holds hardly any, so the beam must also meet each
-    sampled query's nearest nodes, near or far, besides the query itself.
+    Where links are rare, a sample of the queries holds hardly any.  Planted
+    queries have one each, as far away as a link may be, which is the hardest to
+    find.  If no beam is wide enough, all are compared.
     """
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
-    sims = queries[sample] @ graph.x.T
-    if own is not None:
-        sims[np.arange(len(sample)), own[sample]] = -np.inf
-    links, nearest = [np.flatnonzero(row >= least) for row in sims], list(_best(sims, NEAREST))
+    sample = queries[np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))]
+    links = [np.flatnonzero(row >= least) for row in sample @ graph.x.T]
+    nodes, planted = planted_queries(graph.x, min(1.0, least + SLACK))
     for width in (w for w in WIDER if w < len(graph.x)):
-        if _enough(nearest, graph.nearest(queries[sample], width)) and _enough(links, graph.within(queries[sample], least, width)):
+        if _enough([nodes[i:i + 1] for i in range(len(nodes))], graph.within(planted, least, width)) and _enough(
+                links, graph.within(sample, least, width)):
             return graph.within(queries, least, width)
     return [np.flatnonzero(row >= least) for start in range(0, len(queries), AT_ONCE) for row in queries[start:start + AT_ONCE] @ graph.x.T]
 
@@ -207,8 +210,7 @@ def _compare(cosine: float):
             return None
         indexed = indexed[np.argsort(ids[indexed] * 0x9E3779B97F4A7C1 % (1 << 61), kind="stable")]  # random layers
         unit = exact.astype(np.float32)
-        own_place = np.argsort(indexed) if pair["first"] == pair["second"] else None
-        found = links_between(Graph(unit[indexed]), unit[asking], cosine - SLACK, own_place)
+        found = links_between(Graph(unit[indexed]), unit[asking], cosine - SLACK)
         a = np.repeat(asking, [len(f) for f in found])
         b = indexed[np.concatenate(found)] if found else a
         true = np.concatenate([np.einsum("nd,nd->n", exact[a[i:i + 65536]], exact[b[i:i + 65536]]) >= cosine

@@ -16,3 +16,20 @@ def test_rare_links_outside_the_audited_sample_are_found():
     truth = [np.flatnonzero(row >= 0.98) for row in queries @ nodes.T]
     assert sum(map(len, truth)) >= 190
     assert sum(len(np.intersect1d(a, b)) for a, b in zip(truth, found)) >= 0.99 * sum(map(len, truth))
+
+
+def test_links_over_several_shards_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 100)
+    r = np.random.default_rng(2)
+    base = r.normal(size=(150, 16))
+    rows = np.concatenate([base, base + r.normal(size=base.shape) * 0.12, base[:20]]).astype(np.float32)
+    table = spark.createDataFrame([(i, row.tolist(), 1, "x") for i, row in enumerate(rows)], "vec_id long, embedding array<float>, label int, id string")
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    low = np.arange(len(rows))
+    for _ in rows:
+        low = np.where(linked, low, len(rows)).min(axis=1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert linked.sum() > 1.5 * len(rows)
+    assert found == {i: (linked[i].sum() - 1, low[i]) for i in range(len(rows))}
+    assert vector_dedup.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
