@@ -134,6 +134,44 @@ def song_film_counts(songs: DataFrame, title_songs: DataFrame, titles: DataFrame
     return per_title.where(F.col("n_films") > more_than).orderBy(F.col("n_films").desc(), "song_title")
 
 
+# A song with more singers and more titles than this is joined by groups of singers and titles.
+COMMON_SONG = 100
+FILM_SUMS = {"n_titles": F.sum, "first_year": F.min, "last_year": F.max, "n_earning": F.sum, "box_office": F.sum}
+
+
+def films_per_singer(singer_songs: DataFrame, title_songs: DataFrame, known: DataFrame) -> DataFrame:
+    """Per singer, ``FILM_SUMS`` over the distinct titles of ``known`` that use their songs.
+
+    A common song would join each of its singers with each of its titles.  So
+    singers who share the same common songs form a group, as do titles, and
+    the groups are joined instead.  Only the other songs are joined singer by
+    title, without the pairs that a common song already gives.
+    """
+    uses = title_songs.groupBy("song_id").count().where(F.col("count") > COMMON_SONG)
+    common = materialize(singer_songs.groupBy("song_id").count().where(F.col("count") > COMMON_SONG).join(
+        uses.select("song_id"), "song_id", "left_semi").select("song_id"), "common_songs")
+
+    def groups(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return materialize(rows.join(common, "song_id", "left_semi").groupBy(key).agg(
+            F.sort_array(F.collect_set("song_id")).alias(name)), name)
+
+    singers, films = groups(singer_songs, "person_id", "singer_common"), groups(title_songs, "title_id", "title_common")
+    one = [F.lit(1).cast("long").alias("n_titles"), F.col("start_year").alias("first_year"), F.col("start_year").alias("last_year"),
+           F.col("box_office").isNotNull().cast("long").alias("n_earning"), "box_office"]
+    sums = [total(name).alias(name) for name, total in FILM_SUMS.items()]
+    film_groups = films.join(known, "title_id").select("title_common", *one).groupBy("title_common").agg(*sums)
+    met = singers.select("singer_common").distinct().withColumn("song_id", F.explode("singer_common")).join(
+        film_groups.select("title_common", F.explode("title_common").alias("song_id")), "song_id").select(
+        "singer_common", "title_common").distinct()
+    by_common = singers.join(met.join(film_groups, "title_common").groupBy("singer_common").agg(*sums), "singer_common").select(
+        "person_id", *FILM_SUMS)
+    other = singer_songs.join(common, "song_id", "left_anti").join(title_songs, "song_id").select("person_id", "title_id").distinct()
+    fresh = other.join(singers, "person_id", "left").join(films, "title_id", "left").where(
+        ~F.coalesce(F.arrays_overlap("singer_common", "title_common"), F.lit(False)))
+    by_other = fresh.join(known, "title_id").select("person_id", *one).groupBy("person_id").agg(*sums)
+    return by_common.unionByName(by_other).groupBy("person_id").agg(*sums)
+
+
 def singer_profiles(persons: DataFrame, singer_songs: DataFrame, title_songs: DataFrame, titles: DataFrame,
                     financials: DataFrame) -> DataFrame:
     """One row per singer: songs, the titles that use them, the years these span and what they earned.
@@ -144,10 +182,7 @@ def singer_profiles(persons: DataFrame, singer_songs: DataFrame, title_songs: Da
     known = titles.select("title_id", "start_year").join(
         financials.where("box_office > 1").select("title_id", "box_office"), "title_id", "left")
     songs = singer_songs.groupBy("person_id").agg(F.count("*").alias("n_songs"))
-    used = singer_songs.join(title_songs, "song_id").select("person_id", "title_id").distinct().join(known, "title_id")
-    films = used.groupBy("person_id").agg(
-        F.count("*").alias("n_titles"), F.min("start_year").alias("first_year"), F.max("start_year").alias("last_year"),
-        F.count("box_office").alias("n_earning"), F.sum("box_office").alias("box_office"))
+    films = films_per_singer(singer_songs, title_songs, known)
     none = F.lit(0).cast("long")
     return persons.join(songs, "person_id", "left").join(films, "person_id", "left").select(
         "person_id", "primary_name", "birth_year", *[F.coalesce(c, none).alias(c) for c in ("n_songs", "n_titles")],

@@ -146,3 +146,23 @@ def test_rerun_on_the_same_target_adds_nothing(spark, sf01, tmp_path):
     for name, root in roots.items():
         assert committed_versions(spark, root) == [1, 2]
         assert spark.read.parquet(version_path(root, 2)).exceptAll(spark.read.parquet(version_path(root, 1))).count() == 0
+
+
+def test_common_songs_are_joined_by_groups(spark, monkeypatch):
+    monkeypatch.setattr(ST, "COMMON_SONG", 2)
+    # Songs a and b are common; singer s meets title t by every song that divides both numbers.
+    divisors = {"a": 2, "b": 3, "c": 11, "d": 7}
+    rows = lambda last: [(str(i), song) for i in range(1, last) for song, d in divisors.items() if i % d == 0]
+    singer_songs = spark.createDataFrame(rows(23), "person_id string, song_id string")
+    title_songs = spark.createDataFrame(rows(15), "title_id string, song_id string")
+    amounts = {str(i): (1990 + i if i % 4 else None, 10 ** i if i % 5 else None) for i in range(1, 14)}
+    known = spark.createDataFrame([(k, *v) for k, v in amounts.items()], "title_id string, start_year int, box_office long")
+    found = {r.person_id: tuple(r)[1:] for r in ST.films_per_singer(singer_songs, title_songs, known).collect()}
+    want = {}
+    for singer in {s for s, _ in rows(23)}:
+        songs = {song for s, song in rows(23) if s == singer}
+        met = [amounts[t] for t in {t for t, song in rows(15) if song in songs} if t in amounts]
+        years, earned = [y for y, _ in met if y], [b for _, b in met if b]
+        if met:
+            want[singer] = (len(met), min(years, default=None), max(years, default=None), len(earned), sum(earned) if earned else None)
+    assert found == want
