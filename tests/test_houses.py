@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators import neural
 from reelhouse.operators.classifiers import binary_metrics, confusion_cells, seeded_split, spread_over_cores
 from reelhouse.operators.neural import NetSpec, fit_wide_deep, gradient, init_params, training_shards
 from reelhouse.operators.ordering import running_totals
@@ -218,6 +219,14 @@ def test_trained_classifiers_beat_baseline(spark, sf01, query):
     assert got["auc"] > 0.75
 
 
+def test_shards_that_share_a_task_train_alike(spark, monkeypatch):
+    df = spark.range(900).selectExpr("array(cast(id % 30 as double), cast(id % 7 as double)) features", "cast(id % 30 > 12 as double) label", "id")
+    fit = lambda: fit_wide_deep(df, NetSpec(2, (3,)), 2, 2, shard_rows=100, id_col="id").params
+    alone = fit()  # nine shards, a task each
+    monkeypatch.setattr(neural, "TRAINING_TASKS", 2)
+    assert np.allclose(fit(), alone, rtol=0, atol=1e-12)
+
+
 def test_spread_over_cores_keeps_every_row(spark):
     n = spark.sparkContext.defaultParallelism
     rows = [(i % 7, float(i)) for i in range(500)] + [(None, None), (3, 3.0), (3, 3.0)]
