@@ -275,7 +275,7 @@ def train_wide_deep_classifier(spark: SparkSession, base_dir: str, epochs: int =
     """Joint linear-plus-network classifier, trained together, evaluated on held-out rows."""
     train, test = _train_test(spark, base_dir, seed)
     model = fit_wide_deep(train, MODEL_TYPES["wide_deep"], epochs // every, every, batch, seed=seed, id_col="house_id")
-    return binary_metrics(model.score(test.select("label", "features")), logit="logit")
+    return binary_metrics(model.score(spread_over_cores(test.select("label", "features"))), logit="logit")
 
 
 def run_price_training(spark: SparkSession, base_dir: str, model_type: str = "wide_deep", epochs: int = 500,
