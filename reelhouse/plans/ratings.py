@@ -195,7 +195,9 @@ def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame,
         added = spark.read.parquet(write_version(
             mean_rating_per_movie(rows).select("movie_id", "n_ratings", "rating_sum"), f"{root}/film_sums", year))
         # A title shows its first film's mean, so all films of a touched title take part.
-        touched = films.join(films.join(added, "movie_id", "left_semi").select("imdb_id").distinct(), "imdb_id", "left_semi")
+        # These joins shuffle: broadcast, the films of every delivery would pass through the driver several times.
+        rated = films.join(added.hint("merge"), "movie_id", "left_semi").select("imdb_id").distinct()
+        touched = films.join(rated.hint("merge"), "imdb_id", "left_semi").hint("merge")
         sums = read_all(spark, f"{root}/film_sums", added.schema).join(touched, "movie_id", "left_semi").groupBy("movie_id").agg(
             F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").cast(RATING_DECIMAL).alias("rating_sum"))
         news = materialize(rating_per_title(means_from_sums(sums), touched).withColumnRenamed("movielens_rating", "new_rating"), "new_ratings")
