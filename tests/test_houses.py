@@ -227,6 +227,17 @@ def test_shards_that_share_a_task_train_alike(spark, monkeypatch):
     assert np.allclose(fit(), alone, rtol=0, atol=1e-12)
 
 
+def test_moments_of_idle_units_reach_zero():
+    # Made-up rows.  The units of the first layer never answer, so their moments only shrink.
+    spec, rng = NetSpec(3, (4,), wide=True), np.random.default_rng(3)
+    x = rng.uniform(0, 1, (80, 3)).astype(np.float32)
+    state = neural.TrainState(*(np.full(spec.size, v, np.float32) for v in (-1.0, 0.1, 0.0)))
+    neural.adam_epochs(spec, state, x, (x[:, 0] > 0.5).astype(np.float32), 500, 40, 1e-3, rng)
+    assert state.params.dtype == state.m.dtype == np.float32
+    idle = state.m[4:4 + 12]  # behind the linear part's weights
+    assert (idle == 0).all() and (state.m[:4] != 0).all()
+
+
 def test_spread_over_cores_keeps_every_row(spark):
     n = spark.sparkContext.defaultParallelism
     rows = [(i % 7, float(i)) for i in range(500)] + [(None, None), (3, 3.0), (3, 3.0)]
