@@ -238,6 +238,14 @@ def test_moments_of_idle_units_reach_zero():
     assert (idle == 0).all() and (state.m[:4] != 0).all()
 
 
+def test_feature_scaling_equals_numpy(spark):
+    # Made-up features: large numbers close together, a constant and an indicator.
+    rows = np.stack([1e6 + np.arange(300) % 11, np.full(300, 0.1), np.arange(300) % 3 == 0], 1)
+    df = spark.createDataFrame([(row.tolist(),) for row in rows], "features array<double>").repartition(5)
+    mean, scale = neural.feature_scaling(df, "features")
+    assert np.allclose(mean, rows.mean(0), rtol=1e-12) and np.allclose(scale, [rows[:, 0].std(), 1, rows[:, 2].std()], rtol=1e-9)
+
+
 def test_spread_over_cores_keeps_every_row(spark):
     n = spark.sparkContext.defaultParallelism
     rows = [(i % 7, float(i)) for i in range(500)] + [(None, None), (3, 3.0), (3, 3.0)]
