@@ -77,6 +77,18 @@ def mean_rating_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
+def sums_per_movie(once: DataFrame) -> DataFrame:
+    """``(movie_id, n_ratings, rating_sum)`` over valid ratings that are all different.
+
+    Equal ratings of a film are counted first, so a rating text is parsed once
+    for each film that has it.  Valid ratings have one digit before the point,
+    which leaves room for an exact product with their count.
+    """
+    alike = once.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    total = rating_value("rating").cast("decimal(19,18)") * F.col("n").cast("decimal(18,0)")
+    return alike.groupBy("movie_id").agg(F.sum("n").alias("n_ratings"), F.sum(total).cast(RATING_DECIMAL).alias("rating_sum"))
+
+
 def crosswalk(links: DataFrame, titles: DataFrame) -> DataFrame:
     """``(movie_id, imdb_id, title_id, in_catalog)`` for links with an imdb_id."""
     mapped = links.where(F.col("imdb_id").isNotNull()).select(

@@ -65,9 +65,11 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, below: int
     return spark.read.schema(schema).parquet(committed_path(spark, root, versions[-1]))
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of every committed version under ``root`` together."""
-    paths = [committed_path(spark, root, v) for v in committed_versions(spark, root)]
+def read_all(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """The rows of every committed version under ``root`` (numbered below ``below``) together."""
+    done = {v: min((a, name) for a, name, committed in tries if committed)[1]
+            for v, tries in _attempts(spark, root).items() if any(c for _, _, c in tries)}
+    paths = [f"{root.rstrip('/')}/{name}" for v, name in sorted(done.items()) if below is None or v < below]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -9,8 +9,8 @@ the same folders neither loses nor repeats a row:
   through its own log, or ``foreachBatch`` writers that write version
   ``batch_id + 1`` of a snapshot table, replacing any earlier attempt at the
   same batch, so a replayed batch rewrites instead of adding;
-* cross-batch memory (redelivered copies, pairs already loaded) lives in the
-  checkpointed state store, not in driver variables.
+* cross-batch memory lives in tables of that kind (ratings already counted) or
+  in the checkpointed state store (pairs already loaded), not in driver variables.
 
 Once the whole feed has been consumed, each target equals the batch load over
 the whole feed.
@@ -49,32 +49,49 @@ def _finish(queries, available_now: bool):
 
 # ---------------------------------------------------------------- ratings
 
+# Times are stored as microseconds, for which Parquet keeps the range of each file, so that a time span reads only its own files.
+SEEN = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()), T.StructField("rating", T.StringType()),
+    T.StructField("rated_at", T.LongType()),
+])
+FILM_SUMS = T.StructType([
+    T.StructField("movie_id", T.LongType()), T.StructField("n_ratings", T.LongType()), T.StructField("rating_sum", T.DecimalType(37, 18)),
+])
+
 
 def stream_ratings(spark: SparkSession, feed_dir: str, links: DataFrame, title_ratings: DataFrame, out_dir: str,
                    files_per_trigger: int = 1, available_now: bool = True, interval: str = "1 minute"):
     """Keep ``out_dir/title_ratings`` current from a ratings feed folder.
 
-    Invalid ratings go to ``out_dir/rejects`` (file sink).  Valid rows pass a
-    de-duplication on all four columns held in the state store, so a copy
-    redelivered in a later batch counts once and a late row still counts;
-    per-film sums are kept as a complete-mode aggregate, and every batch
-    publishes a new title_ratings snapshot.
+    Invalid ratings go to ``out_dir/rejects`` (file sink).  Each batch's valid
+    ratings that no earlier batch held are stored in ``out_dir/ratings``, so a
+    copy redelivered later counts once and a late row still counts.  They are
+    added to the sums per film in ``out_dir/film_sums``, from which every batch
+    publishes a new title_ratings snapshot.  Copies share their time, so a
+    batch is compared only with stored ratings of its own time span.
     """
     feed = _feed(spark, "movie_ratings", feed_dir, files_per_trigger)
-    valid, rejected = ratings.split_ratings(feed)
-    rejects = rejected.writeStream.format("parquet").option("path", f"{out_dir}/rejects")
-    sums = valid.dropDuplicates(ratings.FEED_COLUMNS).groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("value").cast(RATING_DECIMAL)).alias("rating_sum")
-    )
-    target = f"{out_dir}/title_ratings"
+    rejects = ratings.split_ratings(feed)[1].writeStream.format("parquet").option("path", f"{out_dir}/rejects")
+    seen, totals = f"{out_dir}/ratings", f"{out_dir}/film_sums"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = ratings.apply_means(title_ratings, ratings.means_from_sums(batch), links)
-        write_version(snapshot, target, batch_id + 1)
+        version = batch_id + 1
+        arrived = ratings.split_ratings(batch)[0].select("user_id", "movie_id", "rating", F.unix_micros("rated_at").alias("rated_at"))
+        first, last = batch.select(F.unix_micros("rated_at").alias("at")).agg(F.min("at"), F.max("at")).first()
+        stored = read_all(spark, seen, SEEN, below=version).where(
+            F.col("rated_at").between(F.lit(first), F.lit(last)) | F.col("rated_at").isNull())
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        new = both.groupBy(*ratings.FEED_COLUMNS).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
+        added = ratings.sums_per_movie(spark.read.schema(SEEN).parquet(write_version(new, seen, version)))
+        before = read_latest(spark, totals, FILM_SUMS, below=version)
+        sums = before.unionByName(added).groupBy("movie_id").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").cast(RATING_DECIMAL).alias("rating_sum"))
+        sums = spark.read.schema(FILM_SUMS).parquet(write_version(sums, totals, version))
+        write_version(ratings.apply_means(title_ratings, ratings.means_from_sums(sums), links), f"{out_dir}/title_ratings", version)
 
     queries = [
         _start(rejects, out_dir, "rejects", available_now, interval),
-        _start(sums.writeStream.outputMode("complete").foreachBatch(publish), out_dir, "sums", available_now, interval),
+        _start(feed.writeStream.foreachBatch(publish), out_dir, "ratings", available_now, interval),
     ]
     return _finish(queries, available_now)
 

@@ -43,6 +43,22 @@ def test_ratings_stream_restart_equals_batch(spark, tmp_path):
     assert [r.rating for r in rejects] == ["five"]
 
 
+def test_ratings_stream_keeps_counted_ratings_in_tables(spark, tmp_path):
+    # Made-up feed: a copy comes two files later, one without a time comes twice, and one file lies in another year.
+    t, later = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    files = [[(1, 1, "4.0", t), (2, 1, "3.5", None)], [(3, 1, "1.0", later)], [(1, 1, "4.0", t), (2, 1, "3.5", None), (4, 1, "4.0", t)]]
+    links = spark.createDataFrame([(1, 1, None)], SCHEMAS["movie_links"])
+    titles = spark.createDataFrame([("tt0000001 ", Decimal("5.0"), 1)], SCHEMAS["title_ratings"])
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    _write_files(spark, files, SCHEMAS["movie_ratings"], feed)
+    loads.stream_ratings(spark, feed, links, titles, out)
+    counted = [spark.read.parquet(str(v)).count() for v in sorted(Path(out, "ratings").glob("v*"))]
+    assert counted == [2, 1, 1]
+    sums = spark.read.parquet(str(max(Path(out, "film_sums").glob("v*")))).collect()
+    assert [tuple(r) for r in sums] == [(1, 4, Decimal("12.5"))]
+    assert not list(Path(out, "_checkpoints").glob("*/state"))
+
+
 def test_tags_stream_emits_each_pair_once(spark, tmp_path):
     t = dt.datetime(2020, 1, 1)
     files = [[(1, 1, "PG", t), (2, 1, "pg", t)], [(3, 1, "PG", t), (1, 2, "dark", t)], [(1, 9, "x", t)]]
