@@ -18,10 +18,11 @@ candidates         box office    result (``match_rule``)
 2 or more          exactly 1     none (``gap``)
 =================  ============  ===================================
 
-Plan: the catalog is first summed up per year and title, and per genre within
-those; both are partial aggregations, so a very common title (``Pilot``) is
-reduced before the shuffle.  Each entry then meets at most one row of either,
-so the joins never multiply rows.
+Plan: only catalog titles that some entry names are kept; where the entries are
+known to be few, they are sent to the tasks that read the catalog, so the rest
+of it is neither sorted nor shuffled.  The kept titles are summed up per year
+and title, and per genre within those.  Each entry then meets at most one row of
+either, so the joins never multiply rows.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def match_titles(entries: DataFrame, titles: DataFrame) -> DataFrame:
     catalog = titles.select(
         "title_id", "title_type", "genres", F.col("start_year").alias("_year"), title_key("primary_title").alias("_key")
     )
+    named = entries.select(F.col("release_year").alias("_year"), F.col("title").alias("_key"))
+    catalog = catalog.join(named, ["_year", "_key"], "left_semi")
     not_episode = F.col("title_type").isNotNull() & (F.col("title_type") != "tvEpisode")
     by_title = catalog.groupBy("_year", "_key").agg(
         F.count(F.lit(1)).alias("_n"),

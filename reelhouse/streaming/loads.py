@@ -165,7 +165,9 @@ def stream_box_office(spark: SparkSession, feed_dir: str, titles: DataFrame, out
     state_root = f"{out_dir}/title_financials_state"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        matches = financials.match_feed(batch, titles).cache()
+        rows = batch.cache()
+        rows.count()  # Spark then knows that a batch is small, and doesn't shuffle the catalog for it
+        matches = financials.match_feed(rows, titles).cache()
         prev = read_latest(spark, state_root, financials.TITLE_FINANCIALS, below=batch_id + 1)
         combined = prev.unionByName(financials.best_entry_per_title(matches)).groupBy("title_id").agg(
             F.max(F.struct("box_office", "budget")).alias("b")
@@ -175,6 +177,7 @@ def stream_box_office(spark: SparkSession, feed_dir: str, titles: DataFrame, out
         unmatched = matches.where(F.col("title_id").isNull()).select(*UNMATCHED.fieldNames())
         write_version(unmatched, f"{out_dir}/unmatched_entries", batch_id + 1)
         matches.unpersist()
+        rows.unpersist()
 
     queries = [_start(feed.writeStream.foreachBatch(merge), out_dir, "box_office", available_now, interval)]
     return _finish(queries, available_now)

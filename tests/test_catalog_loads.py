@@ -107,6 +107,16 @@ def test_match_rules(spark):
     }
 
 
+def test_a_small_feed_does_not_shuffle_the_whole_catalog(spark, sf01, tmp_path, capsys):
+    feed = FN.read_table(spark, sf01, "box_office_feed").limit(3)
+    spark.createDataFrame(feed.collect(), feed.schema).write.parquet(f"{tmp_path}/feed")
+    matches = FN.match_feed(spark.read.schema(feed.schema).parquet(f"{tmp_path}/feed"), FN.read_table(spark, sf01, "title_basics"))
+    matches.explain()
+    plan = capsys.readouterr().out
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
 def test_tag_load_is_idempotent_and_rejects(spark):
     tags = spark.createDataFrame(
         [(1, 1, "PG", None), (2, 1, "PG", None), (1, 1, "pg", None), (1, 2, "x" * 301, None),
