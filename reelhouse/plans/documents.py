Review documents: gather each item's reviews in one shuffle

Symptom: refresh_review_documents shuffled all reviews twice, once to drop copies and once to group them by item, then sorted the documents for a join that only brought back items without reviews.
Evidence: over 12,000 documents (0.01 GB) it wrote 113 MB of shuffle data and read 36,000 rows in two scans; tasks took 1164 s a GB and executors peaked at 1269 MB.
Fix: copies are dropped while the reviews are grouped by item, and items without reviews stay in that grouping, so the second shuffle, the second scan and the join are gone; merge_review_deliveries uses the same grouping and was not measured.
Effect: at 1 GB of input CPU 173 -> 153 s, shuffle 1.11 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 0 MB; at 6 GB of input CPU 526 -> 441 s, shuffle 6.81 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 839 -> 0 MB; with hot keys, at 1 GB of input CPU 180 -> 163 s, shuffle 1.11 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 0 MB.

@@ -4,8 +4,8 @@
 ``merge_deliveries`` takes the reviews year by year and rewrites only the
 documents that got some, adding the new counts to the stored summaries.  Both
 count a review once however often it is delivered.  A document is one row by
-its nature, so its reviews meet in one task at the end; until then they are
-counted and de-duplicated wherever they lie.
+its nature, so its reviews meet in one task: copies are dropped where they lie,
+then each item's reviews are shuffled once.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_reviews(documents: DataFrame) -> DataFrame:
-    """``item_id`` and ``r``, one row per review that is not NULL; equal ones count once."""
-    return documents.select("item_id", F.explode("reviews").alias("r")).where("r is not null").distinct()
+    """``item_id`` and ``reviews``: each item once, with its reviews that are not NULL; equal ones count once."""
+    each = documents.select("item_id", F.explode_outer("reviews").alias("r"))
+    return each.groupBy("item_id").agg(F.collect_set("r").alias("reviews"))
 
 
 def _profile_code(review: Column, attribute: str, labels: list[str]) -> Column:
@@ -50,12 +51,13 @@ def with_codes(review: Column) -> Column:
                     _profile_code(review, "BRA SIZE", BRA_LABELS).alias("bra_size"))
 
 
-def review_counts(reviews: DataFrame) -> DataFrame:
-    """Per item: ``fit_counts`` of fit 0, 1 and 2, reviews that liked it, all others, and the reviews themselves."""
-    return reviews.groupBy("item_id").agg(
-        F.array(*[F.count_if(F.col("r.fit") == fit) for fit in range(3)]).alias("fit_counts"),
-        F.count_if(F.coalesce("r.reviewInfo.liked", F.lit(False))).alias("satisfied"),
-        F.count_if(~F.coalesce("r.reviewInfo.liked", F.lit(False))).alias("unsatisfied"), F.collect_list("r").alias("reviews"))
+def review_counts(items: DataFrame) -> DataFrame:
+    """Per item: ``fit_counts`` of fit 0, 1 and 2, reviews that liked it, all others, and the ``reviews`` themselves."""
+    def count(test: str) -> Column:
+        return F.expr(f"cast(size(filter(reviews, r -> {test})) as bigint)")
+    return items.select(
+        "item_id", F.array(*[count(f"r.fit = {fit}") for fit in range(3)]).alias("fit_counts"),
+        count("r.reviewInfo.liked").alias("satisfied"), count("not coalesce(r.reviewInfo.liked, false)").alias("unsatisfied"), "reviews")
 
 
 def summary_columns() -> list[Column]:
@@ -68,12 +70,9 @@ def summary_columns() -> list[Column]:
 
 def refresh_documents(documents: DataFrame) -> DataFrame:
     """Every item's document rebuilt from its reviews; rows that share an item_id are one document."""
-    counts = review_counts(distinct_reviews(documents))
-    none = F.array(*[F.lit(0).cast("long")] * 3)
-    filled = documents.select("item_id").distinct().join(counts, "item_id", "left").select(
-        "item_id", F.coalesce("fit_counts", none).alias("fit_counts"), F.coalesce("satisfied", F.lit(0)).alias("satisfied"),
-        F.coalesce("unsatisfied", F.lit(0)).alias("unsatisfied"), F.coalesce("reviews", F.array().cast(f"array<{REVIEW}>")).alias("reviews"))
-    return filled.select("item_id", *summary_columns(), "reviews")
+    # Reviews that came without an item_id belong to no item.
+    known = documents.select("item_id", F.when(F.col("item_id").isNotNull(), F.col("reviews")).alias("reviews"))
+    return review_counts(distinct_reviews(known)).select("item_id", *summary_columns(), "reviews")
 
 
 def write_documents(refreshed: DataFrame, path: str) -> str:
@@ -107,10 +106,12 @@ def merge_deliveries(documents: DataFrame, root: str) -> DataFrame:
     their date, hence their delivery.
     """
     spark, store = documents.sparkSession, f"{root}/documents"
-    delivered, years = by_delivery(distinct_reviews(documents), delivery_year(F.col("r.reviewInfo.date")), "review_deliveries")
+    reviews = distinct_reviews(documents).select("item_id", F.explode("reviews").alias("r"))
+    delivered, years = by_delivery(reviews, delivery_year(F.col("r.reviewInfo.date")), "review_deliveries")
     for year in years:
         # One added up with the stored counts: zero for an item without a document.
-        added = materialize(review_counts(delivered.where(F.col("delivery") == year)), "added_reviews")
+        new = delivered.where(F.col("delivery") == year).groupBy("item_id").agg(F.collect_list("r").alias("reviews"))
+        added = materialize(review_counts(new), "added_reviews")
         old = read_rows(added, store, T.StructType.fromDDL(STORED), "item_id", below=year)
         both = added.alias("a").join(old.alias("o"), F.col("a.item_id").eqNullSafe(F.col("o.item_id")), "left")
         merged = materialize(both.select(

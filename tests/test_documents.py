@@ -16,6 +16,19 @@ def test_refreshed_documents_match_reference_sql(spark, request, tables):
     assert_same(got.withColumn("reviews", as_lists), duckdb_over(folder), D.REFRESH_REVIEW_DOCUMENTS_SQL)
 
 
+def test_reviews_are_shuffled_once_and_odd_documents_kept(spark):
+    # Made-up reviews: an item in two rows, one without reviews, and one document without an item.
+    review = lambda i, fit, liked: (i, fit, ("Ann", [["SIZE WORN", None]]), None, (None, liked, None))
+    rows = [(1, [review(1, 0, True), None, review(1, 0, True)]), (1, [review(1, 0, True), review(None, None, None)]), (2, None), (3, []),
+            (None, [review(5, 1, True)])]
+    refreshed = D.refresh_documents(spark.createDataFrame(rows, D.DELIVERED))
+    got = {r.item_id: (r.total, r.fit_counts, r.satisfied, r.unsatisfied, r.percentage, len(r.reviews)) for r in refreshed.collect()}
+    none = (0, [0, 0, 0], 0, 0, None, 0)
+    assert got == {1: (1, [1, 0, 0], 1, 1, 50, 2), 2: none, 3: none, None: none}
+    assert refreshed._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert refreshed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_merged_deliveries_match_reference_sql_and_a_rebuild(spark, sf01, tmp_path):
     root = str(tmp_path / "docs")
     changes = D.merge_review_deliveries(spark, sf01, root)
