@@ -182,9 +182,28 @@ def load_movielens_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TITLE_RATINGS_OUT).parquet(path)
 
 
+FILM_SUMS = T.StructType([
+    T.StructField("movie_id", T.LongType()), T.StructField("n_ratings", T.LongType()), T.StructField("rating_sum", T.DecimalType(38, 18)),
+])
 RATING_CHANGES = "title_id string, delivery int, old_rating decimal(3,1), new_rating decimal(3,1)"
 
 
+def deciding_sums(film_sums: DataFrame, links: DataFrame) -> DataFrame:
+    """``(year, movie_id, imdb_id, n_ratings, rating_sum)``: the sums up to a year that decide a title's rating after it.
+
+    ``film_sums`` has each film's sums of each year.  A title shows the mean of
+    its first film that has ratings, so a year's ratings change the title only
+    if they are of that film.
+    """
+    so_far = Window.partitionBy("movie_id").orderBy("year")
+    totals = film_sums.select(
+        "year", "movie_id", F.sum("n_ratings").over(so_far).alias("n_ratings"),
+        F.sum("rating_sum").over(so_far).cast(RATING_DECIMAL).alias("rating_sum"))
+    films = links.where("imdb_id is not null").select("movie_id", "imdb_id")
+    first = F.min("movie_id").over(Window.partitionBy("imdb_id").orderBy("year"))
+    return totals.join(films, "movie_id").withColumn("first", first).where("movie_id = first").drop("first")
+
+
 def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame, root: str) -> DataFrame:
     """Load the ratings feed one delivery (a calendar year in UTC) after another; return the history of changes.
 
@@ -192,27 +211,24 @@ def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame,
     rewrites only those with changed titles; ``film_sums``, each delivery's
     rating sums; ``changes``; and ``rejects``, with reasons.  All are numbered
     by the year, so a delivery that is loaded again, or resumed after a stop,
-    counts no rating twice.  Only titles whose films got ratings are worked
-    out anew.  Copies of a rating share its time and so its delivery.
+    counts no rating twice.  The sums of all deliveries are added up and joined
+    to the links once; then each delivery updates the titles that it can
+    change.  Copies of a rating share its time and so its delivery.
     """
     spark, store = feed.sparkSession, f"{root}/title_ratings"
     start = title_ratings.select(rtrim_spaces("title_id").alias("title_id"), "average_rating", "num_votes")
     replace_rows(materialize(add_nullable_column(start, "movielens_rating", "decimal(3,1)"), "title_ratings"), store, "title_id", 0)
-    films = links.where("imdb_id is not null").select("movie_id", "imdb_id")
     delivered, years = by_delivery(
         feed.where("rated_at is not null"), F.year(F.to_utc_timestamp("rated_at", F.current_timezone())), "rating_deliveries")
     for year in years:
         rows = delivered.where(F.col("delivery") == year).drop("delivery")
         write_version(split_ratings(rows)[1], f"{root}/rejects", year)
-        added = spark.read.parquet(write_version(
-            mean_rating_per_movie(rows).select("movie_id", "n_ratings", "rating_sum"), f"{root}/film_sums", year))
-        # A title shows its first film's mean, so all films of a touched title take part.
-        # These joins shuffle: broadcast, the films of every delivery would pass through the driver several times.
-        rated = films.join(added.hint("merge"), "movie_id", "left_semi").select("imdb_id").distinct()
-        touched = films.join(rated.hint("merge"), "imdb_id", "left_semi").hint("merge")
-        sums = read_all(spark, f"{root}/film_sums", added.schema).join(touched, "movie_id", "left_semi").groupBy("movie_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").cast(RATING_DECIMAL).alias("rating_sum"))
-        news = materialize(rating_per_title(means_from_sums(sums), touched).withColumnRenamed("movielens_rating", "new_rating"), "new_ratings")
+        write_version(mean_rating_per_movie(rows).select("movie_id", "n_ratings", "rating_sum"), f"{root}/film_sums", year)
+    film_sums = read_all(spark, f"{root}/film_sums", FILM_SUMS, number="year")
+    deciding, _ = by_delivery(deciding_sums(film_sums, links), F.col("year"), "deciding_sums")
+    for year in years:
+        sums = deciding.where(F.col("delivery") == year)
+        news = materialize(rating_per_title(means_from_sums(sums), sums).withColumnRenamed("movielens_rating", "new_rating"), "new_ratings")
         stored = read_rows(news, store, TITLE_RATINGS_OUT, "title_id", below=year)
         changed = materialize(stored.join(news, "title_id").where(~F.col("movielens_rating").eqNullSafe(F.col("new_rating"))), "changed_ratings")
         write_version(changed.select("title_id", F.lit(year).alias("delivery"), F.col("movielens_rating").alias("old_rating"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{8})(?:\.r(\d+))?$")
@@ -65,14 +66,20 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, below: int
     return spark.read.schema(schema).parquet(committed_path(spark, root, versions[-1]))
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """The rows of every committed version under ``root`` (numbered below ``below``) together."""
+def read_all(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None,
+             number: str | None = None) -> DataFrame:
+    """The rows of every committed version under ``root`` (numbered below ``below``) together.
+
+    With ``number``, a column of that name has the number of each row's version.
+    """
     done = {v: min((a, name) for a, name, committed in tries if committed)[1]
             for v, tries in _attempts(spark, root).items() if any(c for _, _, c in tries)}
     paths = [f"{root.rstrip('/')}/{name}" for v, name in sorted(done.items()) if below is None or v < below]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if number is None:
+        return rows
+    folder = F.regexp_extract("_metadata.file_path", r"/v(\d{8})(?:\.r\d+)?/[^/]+$", 1) if paths else F.lit(None)
+    return rows.select("*", folder.cast("int").alias(number))
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:

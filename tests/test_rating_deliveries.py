@@ -1,6 +1,7 @@
 """The ratings feed loaded delivery by delivery, on a table of which only changed buckets are rewritten."""
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -38,6 +39,28 @@ def test_a_delivery_rewrites_only_buckets_with_changes(spark, tmp_path):
     assert read_buckets(spark, f"{root}/title_ratings", ratings.TITLE_RATINGS_OUT).count() == 39
 
 
+def test_a_title_follows_its_first_rated_film(spark, tmp_path):
+    # Made-up ratings of title 7's two films, one linked twice, and one rating without a film.
+    day = lambda year: dt.datetime(year, 6, 1)
+    feed = spark.createDataFrame([(1, 2, "4.0", day(2019)), (1, 1, "2.0", day(2020)), (2, 2, "5.0", day(2020)), (3, 2, "1.0", day(2021)),
+                                  (3, None, "1.0", day(2021)), (4, 1, "3.0", day(2022))], SCHEMAS["movie_ratings"])
+    links = spark.createDataFrame([(1, 7, None), (2, 7, None), (2, 7, None), (3, None, None)], SCHEMAS["movie_links"])
+    titles = spark.createDataFrame([("tt0000007", None, 1), ("tt0000007", None, 2)], SCHEMAS["title_ratings"])
+    want = [(2019, None, 4.0), (2020, 4.0, 2.0), (2022, 2.0, 2.5)]
+    changes = lambda history: sorted((r.delivery, r.old_rating and float(r.old_rating), float(r.new_rating)) for r in history.collect())
+    root, resumed = str(tmp_path / "r"), str(tmp_path / "resumed")
+    assert changes(ratings.load_deliveries(feed, links, titles, root)) == want
+    assert read_buckets(spark, f"{root}/title_ratings", ratings.TITLE_RATINGS_OUT).count() == 2
+    # A load that stopped once all sums were stored still gives each delivery its own rating.
+    shutil.copytree(f"{root}/film_sums", f"{resumed}/film_sums")
+    assert changes(ratings.load_deliveries(feed, links, titles, resumed)) == want
+
+
+def test_no_deliveries_change_nothing(spark, tmp_path):
+    feed, links, titles = (spark.createDataFrame([], SCHEMAS[t]) for t in ("movie_ratings", "movie_links", "title_ratings"))
+    assert ratings.load_deliveries(feed, links, titles, str(tmp_path / "r")).collect() == []
+
+
 def test_bucket_rows_are_replaced_or_added(spark, tmp_path):
     root, table = str(tmp_path / "t"), lambda rows: spark.createDataFrame(rows, "k string, v int")
     replace_rows(table([(f"k{i}", i) for i in range(100)]), root, "k", 1)
