@@ -217,7 +217,7 @@ def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame,
     """
     spark, store = feed.sparkSession, f"{root}/title_ratings"
     start = title_ratings.select(rtrim_spaces("title_id").alias("title_id"), "average_rating", "num_votes")
-    replace_rows(materialize(add_nullable_column(start, "movielens_rating", "decimal(3,1)"), "title_ratings"), store, "title_id", 0)
+    replace_rows(materialize(add_nullable_column(start, "movielens_rating", "decimal(3,1)"), "title_ratings"), store, "title_id", 0, gather=True)
     delivered, years = by_delivery(
         feed.where("rated_at is not null"), F.year(F.to_utc_timestamp("rated_at", F.current_timezone())), "rating_deliveries")
     for year in years:
@@ -233,7 +233,7 @@ def load_deliveries(feed: DataFrame, links: DataFrame, title_ratings: DataFrame,
         changed = materialize(stored.join(news, "title_id").where(~F.col("movielens_rating").eqNullSafe(F.col("new_rating"))), "changed_ratings")
         write_version(changed.select("title_id", F.lit(year).alias("delivery"), F.col("movielens_rating").alias("old_rating"),
                                      "new_rating").distinct(), f"{root}/changes", year)
-        replace_rows(changed.withColumn("movielens_rating", F.col("new_rating")).drop("new_rating"), store, "title_id", year)
+        replace_rows(changed.withColumn("movielens_rating", F.col("new_rating")).drop("new_rating"), store, "title_id", year, gather=True)
     return read_all(spark, f"{root}/changes", RATING_CHANGES)
 
 

@@ -52,15 +52,20 @@ def read_rows(keys: DataFrame, root: str, schema: T.StructType, key: str, below:
     return read_buckets(keys.sparkSession, root, schema, below, only).join(keys.select(key), key, "left_semi")
 
 
-def replace_rows(rows: DataFrame, root: str, key: str, version: int, buckets: int = BUCKETS) -> None:
+def replace_rows(rows: DataFrame, root: str, key: str, version: int, buckets: int = BUCKETS, gather: bool = False) -> None:
     """Store complete ``rows`` as ``version``: they take the place of stored rows with the same key, or are added.
 
     ``rows`` should be a stored table.  A version that is already committed is
     left as it is, so a repeated or resumed load changes nothing.
+
+    Without ``gather``, each task that reads stored rows writes a file for every
+    bucket it meets, so files multiply from load to load.  With it, the rows
+    are shuffled by bucket first: worth it for short rows.
     """
     spark = rows.sparkSession
     if committed_path(spark, root, version):
         return
     only = {row.bucket for row in rows.select(bucket_of(key, buckets)).distinct().collect()}
     others = read_buckets(spark, root, rows.schema, version, only).join(rows.select(key), key, "left_anti")
-    write_version(others.unionByName(rows).withColumn("bucket", bucket_of(key, buckets)), root, version, partition_by="bucket")
+    changed = others.unionByName(rows).withColumn("bucket", bucket_of(key, buckets))
+    write_version(changed.hint("rebalance", "bucket") if gather else changed, root, version, partition_by="bucket")

@@ -37,6 +37,8 @@ def test_a_delivery_rewrites_only_buckets_with_changes(spark, tmp_path):
         newest = [path.split("/")[-2] for path in current_buckets(spark, f"{root}/title_ratings").values()]
         assert newest.count("v00002021") == 1 and newest.count("v00000000") >= len(newest) - 3
     assert read_buckets(spark, f"{root}/title_ratings", ratings.TITLE_RATINGS_OUT).count() == 39
+    for path in current_buckets(spark, f"{root}/title_ratings").values():
+        assert len(spark.read.parquet(path).inputFiles()) == 1
 
 
 def test_a_title_follows_its_first_rated_film(spark, tmp_path):
